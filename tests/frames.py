@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+from decimal import Decimal
+from datetime import datetime, timezone
 
 import pandas as pd
 
@@ -17,20 +19,24 @@ def _norm(v, ndigits: int):
         if math.isinf(v):
             return v
         return round(v, ndigits)
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict) and set(v) == {"key", "value"} and isinstance(v["key"], list):
+        v = dict(zip(v["key"], v["value"]))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, ndigits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and not hasattr(v[0], "_fields"):
-            return tuple(sorted((k, _norm(x, ndigits)) for k, x in v))
-        return tuple(_norm(x, ndigits) for x in v)
-    if hasattr(v, "asDict"):
         return tuple(_norm(x, ndigits) for x in v)
+    if isinstance(v, Decimal):
+        return round(float(v), ndigits)
     return v
 
 
@@ -42,21 +48,39 @@ def _rows(pdf: pd.DataFrame, cols: list[str], ndigits: int) -> list[tuple]:
     return sorted(out, key=lambda r: json.dumps(r, default=str))
 
 
-def spark_rows(df, ndigits: int = 6) -> tuple[list[str], list[tuple]]:
+def _parse_json_cols(rows: list[tuple], cols: list[str], json_cols: tuple[str, ...]) -> list[tuple]:
+    if not json_cols:
+        return rows
+    idx = [cols.index(c) for c in json_cols]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+        out.append(tuple(r))
+    return sorted(out, key=lambda r: json.dumps(r, default=str))
+
+
+def spark_rows(df, ndigits: int = 6, json_cols: tuple[str, ...] = ()) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
     cols = df.columns
     out = [tuple(_norm(r[c], ndigits) for c in cols) for r in rows]
-    return cols, sorted(out, key=lambda r: json.dumps(r, default=str))
+    return cols, _parse_json_cols(sorted(out, key=lambda r: json.dumps(r, default=str)), cols, json_cols)
 
 
-def duck_rows(con, sql: str, cols: list[str], ndigits: int = 6) -> list[tuple]:
-    pdf = con.execute(sql).fetchdf()
-    return _rows(pdf, cols, ndigits)
+def duck_rows(con, sql: str, cols: list[str], ndigits: int = 6, json_cols: tuple[str, ...] = ()) -> list[tuple]:
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    raw = rel.fetchall()
+    out = [tuple(_norm(dict(zip(names, r))[c], ndigits) for c in cols) for r in raw]
+    out = sorted(out, key=lambda r: json.dumps(r, default=str))
+    return _parse_json_cols(out, cols, json_cols)
 
 
-def assert_same(df, con, sql: str, ndigits: int = 6):
-    cols, got = spark_rows(df, ndigits)
-    want = duck_rows(con, sql, cols, ndigits)
+def assert_same(df, con, sql: str, ndigits: int = 6, json_cols: tuple[str, ...] = ()):
+    cols, got = spark_rows(df, ndigits, json_cols)
+    want = duck_rows(con, sql, cols, ndigits, json_cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
