@@ -182,6 +182,6 @@ def distinct_totals(raw: DataFrame) -> DataFrame:
                         (q * p).alias("total_price"))
 
 
-def in_date_range(df: DataFrame, start: str, end: str, column: str = "order_date") -> Column:
+def in_date_range(start: str, end: str, column: str = "order_date") -> Column:
     """Filter condition on the text date key; prunes partitions of a partitioned scan."""
     return (F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end))

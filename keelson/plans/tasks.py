@@ -206,6 +206,9 @@ CLASSIFY_REQUESTS_SQL = (
     "END AS operation, request_id, description, completed, body_kind FROM c"
 )
 
+CLASSIFIED_REQUESTS_SQL = ("SELECT seq, ts, user_id, task_id, method, path, status, operation FROM ("
+                           + CLASSIFY_REQUESTS_SQL + ")")
+
 REQUEST_STATUS_COUNTS_SQL = ("SELECT status, count(*) AS requests FROM (" + CLASSIFY_REQUESTS_SQL + ") "
                              "GROUP BY status")
 

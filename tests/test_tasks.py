@@ -11,8 +11,7 @@ from frames import assert_same
 CASES = [
     ("flatten_requests", plans.FLATTEN_REQUESTS_SQL),
     ("parse_request_bodies", plans.PARSE_REQUEST_BODIES_SQL),
-    ("classify_requests", "SELECT seq, ts, user_id, task_id, method, path, status, operation FROM ("
-                          + plans.CLASSIFY_REQUESTS_SQL + ")"),
+    ("classify_requests", plans.CLASSIFIED_REQUESTS_SQL),
     ("rejected_requests", plans.REJECTED_REQUESTS_SQL),
     ("request_status_counts", plans.REQUEST_STATUS_COUNTS_SQL),
     ("list_tasks", plans.LIST_TASKS_SQL),
