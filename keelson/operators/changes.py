@@ -24,12 +24,6 @@ TASK_COLUMNS = ["user_id", "task_id", "description", "completed", "created_at",
 # Order position of snapshot rows: before every change in the log.
 SNAPSHOT_ORDER = -(2 ** 63)
 
-_CHANGE_SCHEMA = (
-    "user_id string, task_id string, ord bigint, kind string, description string, has_description boolean, "
-    "completed boolean, has_completed boolean, created_at timestamp, updated_at timestamp"
-)
-
-
 def change_log(classified: DataFrame, operations: tuple[str, ...] = ("create", "update", "delete")) -> DataFrame:
     """Accepted changes in the common change-row shape.
 
@@ -61,22 +55,47 @@ def snapshot_rows(tasks: DataFrame) -> DataFrame:
         "created_at", "updated_at")
 
 
-def _latest(value: str, supplies) -> F.Column:
-    return F.max(F.when(supplies, F.struct(F.col("ord"), F.col(value).alias("v"))))["v"]
+def field_versions(rows: DataFrame) -> DataFrame:
+    """Change rows as per-field versions ``(ord, value)``, null where a row does not supply the field."""
+    resets = F.col("kind").isin("base", "create", "delete")
+
+    def version(value: str, supplies) -> F.Column:
+        return F.when(supplies, F.struct(F.col("ord"), F.col(value).alias("v")))
+
+    return rows.select(
+        *KEY,
+        version("description", F.col("has_description")).alias("description_v"),
+        version("completed", F.col("has_completed")).alias("completed_v"),
+        version("created_at", resets).alias("created_at_v"),
+        version("updated_at", F.lit(True)).alias("updated_at_v"),
+        version("kind", F.lit(True)).alias("kind_v"),
+    )
+
+
+VERSION_COLUMNS = ["description_v", "completed_v", "created_at_v", "updated_at_v", "kind_v"]
+
+
+def fold_versions(versions: DataFrame) -> DataFrame:
+    """Keep each key's latest version of every field.
+
+    ``max`` over ``(ord, value)`` is associative, commutative and idempotent,
+    so folded states can be folded again with later (or late, or repeated)
+    changes and give the same result as one pass over everything.
+    """
+    return versions.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in VERSION_COLUMNS])
+
+
+def current_rows(folded: DataFrame) -> DataFrame:
+    """The snapshot rows of a folded state: keys whose latest change is not a delete."""
+    return (folded.where(F.col("kind_v.v") != "delete")
+            .select(*KEY, F.col("description_v.v").alias("description"), F.col("completed_v.v").alias("completed"),
+                    F.col("created_at_v.v").alias("created_at"), F.col("updated_at_v.v").alias("updated_at")))
 
 
 def apply_changes(tasks: DataFrame | None, changes: DataFrame) -> DataFrame:
     """The snapshot after applying the change rows in ``ord`` order."""
     rows = changes if tasks is None else snapshot_rows(tasks).unionByName(changes)
-    resets = F.col("kind").isin("base", "create", "delete")
-    out = rows.groupBy(*KEY).agg(
-        _latest("description", F.col("has_description")).alias("description"),
-        _latest("completed", F.col("has_completed")).alias("completed"),
-        _latest("created_at", resets).alias("created_at"),
-        _latest("updated_at", F.lit(True)).alias("updated_at"),
-        _latest("kind", F.lit(True)).alias("last_kind"),
-    )
-    return out.where(F.col("last_kind") != "delete").select(*TASK_COLUMNS)
+    return current_rows(fold_versions(field_versions(rows)))
 
 
 def insert_tasks(tasks: DataFrame, classified: DataFrame) -> DataFrame:

@@ -38,13 +38,18 @@ def flatten_requests(envelopes: DataFrame) -> DataFrame:
     ones; the user from the ``sub`` claim; the task ID from the path
     parameter, else the third '/'-separated piece of the path.
     """
+    return flatten_requests_rows(envelopes.dropDuplicates(["seq"]))
+
+
+def flatten_requests_rows(envelopes: DataFrame) -> DataFrame:
+    """Flatten each envelope row as it is, without dropping repeated deliveries."""
     ctx = F.col("requestContext")
     method = F.coalesce(_present(ctx["http"]["method"]), _present(F.col("httpMethod")))
     path = F.coalesce(_present(ctx["http"]["path"]), _present(F.col("path")))
     user = _present(F.try_element_at(ctx["authorizer"]["jwt"]["claims"], F.lit("sub")))
     from_path = _present(F.get(F.split(path, "/"), 2))
     task = F.coalesce(_present(F.try_element_at("pathParameters", F.lit("taskId"))), from_path)
-    return (envelopes.dropDuplicates(["seq"])
+    return (envelopes
             .select("seq", "ts", ctx["requestId"].alias("request_id"), method.alias("method"),
                     path.alias("path"), user.alias("user_id"), task.alias("task_id"), "body"))
 
