@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators import audit, backups
+from keelson.operators import audit, backups, failure_model
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
@@ -203,6 +203,25 @@ def on_demand_backup_run(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("done", F.lit(True)).alias("done")))
 
 
+# --- Failure model ---------------------------------------------------------------
+
+def backup_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a failure model on earlier jobs and score the held-out later ones.
+
+    Logs the held-out area under the ROC curve; returns one scored row per
+    held-out job with its label, failure probability and prediction.
+    """
+    labelled = failure_model.final_jobs(_jobs(spark, folder))
+    features = failure_model.job_features(labelled, _resources(spark, folder))
+    staged = fresh_path(spark, "failure-features")
+    features.write.parquet(staged)
+    train, test = failure_model.time_split(spark.read.parquet(staged))
+    model = failure_model.train(train)
+    scored = failure_model.score(model, test)
+    log.info("held-out area under ROC: %.4f", failure_model.area_under_roc(scored))
+    return scored
+
+
 # --- Retention and purges -------------------------------------------------------
 
 def apply_retention(spark: SparkSession, folder: str) -> DataFrame:

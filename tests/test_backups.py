@@ -127,3 +127,54 @@ def test_duration_quantiles_rank_bound(spark, sf01, duck01):
         for q, v in ((0.5, r.p50), (0.95, r.p95)):
             ranks = [i + 1 for i, x in enumerate(xs) if abs(x - v) < 1e-6]
             assert ranks and any(abs(rk - q * n) <= 0.01 * n + 1 for rk in ranks)
+
+
+def test_failure_model_no_worse_than_majority_on_held_out_jobs(spark, sf01):
+    from pyspark.sql import functions as F
+    scored = plans.backup_failure_model(spark, sf01)
+    row = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double"))
+                     .alias("acc"), F.avg("label").alias("rate")).first()
+    assert row.n > 0
+    assert row.acc >= max(row.rate, 1 - row.rate) - 0.02
+
+
+def test_failure_model_learns_a_planted_signal(spark):
+    from pyspark.sql import functions as F
+    from keelson.operators import failure_model
+    # Made-up jobs for the test: vault 'flaky' fails about 80% of the time, 'steady' about 5%;
+    # a few rows have no type, no state, or are listed twice.
+    n = 4000
+    base = spark.range(n).select(
+        F.format_string("JOB-%05d", "id").alias("job_id"),
+        F.when(F.col("id") % 2 == 0, "flaky").otherwise("steady").alias("vault"),
+        F.format_string("res-%02d", F.col("id") % 40).alias("resource_id"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.lit("EBS")).alias("resource_type"),
+        F.timestamp_seconds(F.lit(1767258000) + F.col("id") * 600).alias("created_at"),
+        (F.abs(F.hash("id")) % 100).alias("u"), F.lit(None).cast("string").alias("request_id"))
+    fails = F.when(F.col("vault") == "flaky", F.col("u") < 80).otherwise(F.col("u") < 5)
+    jobs = base.select("job_id", "vault", "resource_id", "resource_type", "created_at",
+                       (F.col("created_at") + F.expr("INTERVAL 20 MINUTES")).alias("completed_at"),
+                       F.when(F.col("u") == 99, F.lit(None)).when(fails, "FAILED").otherwise("COMPLETED").alias("state"),
+                       "request_id")
+    jobs = jobs.unionByName(jobs.where(F.col("job_id").endswith("7")).withColumn("state", F.lit("RUNNING"))
+                            .withColumn("completed_at", F.lit(None).cast("timestamp")))
+    resources = spark.range(40).select(F.format_string("res-%02d", "id").alias("resource_id"),
+                                       F.lit("eu-west-1").alias("region"),
+                                       F.timestamp_seconds(F.lit(1735689600)).alias("created_at"))
+    feats = failure_model.job_features(failure_model.final_jobs(jobs), resources)
+    train, test = failure_model.time_split(feats)
+    scored = failure_model.score(failure_model.train(train), test)
+    assert failure_model.area_under_roc(scored) > 0.85
+
+
+def test_failure_labels_take_the_finished_listing(spark):
+    from datetime import datetime, timezone
+    from keelson.operators import failure_model
+    t = datetime(2026, 3, 1, 9, tzinfo=timezone.utc)
+    rows = [("j1", "v", "r", "EBS", t, None, "RUNNING", None), ("j1", "v", "r", "EBS", t, t, "FAILED", None),
+            ("j2", "v", "r", "EBS", t, t, "COMPLETED", None), ("j3", "v", "r", "EBS", t, None, "PENDING", None),
+            ("j4", "v", "r", None, t, None, None, "req")]
+    jobs = spark.createDataFrame(rows, "job_id string, vault string, resource_id string, resource_type string, "
+                                       "created_at timestamp, completed_at timestamp, state string, request_id string")
+    got = {r.job_id: r.label for r in failure_model.final_jobs(jobs).collect()}
+    assert got == {"j1": 1.0, "j2": 0.0}
