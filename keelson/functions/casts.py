@@ -16,32 +16,40 @@ from pyspark.sql import functions as F
 
 # Characters with code at most U+0020 (spaces, tabs, line breaks, other
 # control characters), which the casts strip from both ends.
-_EDGE_CONTROL = r"^[\x{0}-\x{20}]+|[\x{0}-\x{20}]+$"
+_EDGE = r"[\x{0}-\x{20}]"
+_EDGE_CONTROL = rf"^{_EDGE}+|{_EDGE}+$"
+
+# Each accepted form is matched whole, edge characters included, by
+# ``regexp_substr``, which gives null when the text does not match; every
+# later step then propagates that null. Every cast is therefore a single
+# nested chain of functions and evaluates each step once per row.
 
 # Integer text: optional sign, digits, optional fraction; at least one digit.
-_INT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INT_TEXT = rf"^{_EDGE}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){_EDGE}*$"
 
 # Floating-point text: optional sign, digits with at most one '.', optional
-# exponent, optional trailing type letter d, D, f or F.
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$"
-
-# Spellings of NaN and infinity, case-insensitive, with an optional sign.
-_SPECIAL_DOUBLE = r"^(?i)[+-]?(nan|inf|infinity)$"
+# exponent, optional trailing type letter d, D, f or F; or NaN and infinity
+# spelled 'nan', 'inf' or 'infinity' in any case, with an optional sign.
+_DOUBLE_TEXT = (rf"^{_EDGE}*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?"
+                rf"|(?i:nan|inf|infinity)){_EDGE}*$")
 
 # Date text: a year of four to seven digits, then optionally month and day of
 # one or two digits; after the day, a space or 'T' and any text may follow.
-_DATE_TEXT = r"^[0-9]{4,7}(-[0-9]{1,2}(-[0-9]{1,2}([ T][\s\S]*)?)?)?$"
+_DATE_TEXT = rf"^{_EDGE}*[0-9]{{4,7}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T][\s\S]*)?)?)?{_EDGE}*$"
+
+
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
 def strip_controls(col: Column | str) -> Column:
     """Remove characters with code at most U+0020 from both ends."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.regexp_replace(_c(col), _EDGE_CONTROL, "")
 
 
 def is_blank(col: Column | str) -> Column:
     """True for null text or text made only of characters up to U+0020."""
-    return F.coalesce(strip_controls(col) == F.lit(""), F.lit(True))
+    return F.coalesce(_c(col).rlike(rf"^{_EDGE}*$"), F.lit(True))
 
 
 def to_int(col: Column | str) -> Column:
@@ -50,44 +58,30 @@ def to_int(col: Column | str) -> Column:
     ``' 3 '`` gives 3, ``'2.7'`` 2, ``'-2.7'`` -2, ``'.5'`` 0. Exponents,
     full-width digits, words and values outside the 32-bit range give null.
     """
-    s = strip_controls(col)
-    sign = F.regexp_extract(s, r"^([+-]?)", 1)
-    digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(s.rlike(_INT_TEXT), whole.try_cast("int"))
+    valid = F.regexp_substr(_c(col), F.lit(_INT_TEXT))
+    whole = F.regexp_replace(valid, rf"{_EDGE_CONTROL}|\.[0-9]*", "")
+    return F.regexp_replace(whole, r"^[+-]?$", "0").try_cast("int")
 
 
 def to_double(col: Column | str) -> Column:
     """Price text to a double; bad text (``'$19.99'``, ``'19,99'``) gives null."""
-    s = strip_controls(col)
-    number = F.regexp_replace(s, r"[dDfF]$", "")
-    lowered = F.lower(s)
-    negative = F.startswith(s, F.lit("-"))
-    special = (F.when(F.regexp_replace(lowered, r"^[+-]", "") == "nan", F.lit(float("nan")))
-               .when(negative, F.lit(float("-inf")))
-               .otherwise(F.lit(float("inf"))))
-    return (F.when(s.rlike(_DOUBLE_TEXT), number.try_cast("double"))
-            .when(s.rlike(_SPECIAL_DOUBLE), special))
+    valid = F.regexp_substr(_c(col), F.lit(_DOUBLE_TEXT))
+    number = F.regexp_replace(valid, rf"{_EDGE_CONTROL}|(?<=[0-9.])[dDfF]", "")
+    # A sign in front of NaN means nothing; Spark's cast only reads it bare.
+    return F.regexp_replace(number, r"^[+-](?=(?i:nan)$)", "").try_cast("double")
 
 
 def to_date_value(col: Column | str) -> Column:
     """Date or timestamp text to a DATE, ignoring any time part and zone."""
-    s = strip_controls(col)
-    day_part = F.regexp_extract(s, r"^([0-9-]+)", 1)
-    pieces = F.split(day_part, "-")
-    year = F.get(pieces, 0)
-    month = F.coalesce(F.get(pieces, 1), F.lit("1"))
-    day = F.coalesce(F.get(pieces, 2), F.lit("1"))
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(s.rlike(_DATE_TEXT), iso.try_cast("date"))
+    valid = F.regexp_substr(_c(col), F.lit(_DATE_TEXT))
+    day_part = F.regexp_extract(valid, rf"^{_EDGE}*([0-9]+(-[0-9]+){{0,2}})", 1)
+    return day_part.try_cast("date")
 
 
 def to_date_key(col: Column | str) -> Column:
     """Date or timestamp text to the ``yyyy-MM-dd`` partition key, else null."""
-    d = to_date_value(col)
     # Years past 9999 are written as plain digits rather than with a '+' sign.
-    return F.when(F.year(d) > 9999, F.format_string(
-        "%d-%02d-%02d", F.year(d), F.month(d), F.dayofmonth(d))).otherwise(d.cast("string"))
+    return F.regexp_replace(to_date_value(col).cast("string"), r"^\+", "")
 
 
 def bad_value(raw: Column | str, parsed: Column) -> Column:

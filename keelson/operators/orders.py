@@ -47,19 +47,19 @@ def type_orders(raw: DataFrame) -> DataFrame:
     (notes, source files, discounts) pass through unchanged, and order_date
     comes last so it can serve as the partition column.
     """
-    quantity = casts.to_int(F.col("quantity").cast("string"))
-    price = casts.to_double(F.col("price").cast("string"))
     extra = [c for c in raw.columns if c not in _TYPED]
-    return raw.select(
+    typed = raw.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
         F.col("product_id").cast("string").alias("product_id"),
-        quantity.alias("quantity"),
-        price.alias("price"),
-        (quantity * price).alias("total_price"),
+        casts.to_int(F.col("quantity").cast("string")).alias("quantity"),
+        casts.to_double(F.col("price").cast("string")).alias("price"),
         *extra,
         casts.to_date_key(F.col("order_date").cast("string")).alias("order_date"),
     )
+    # The product reads the typed columns, so each cast runs once per row.
+    return typed.select("order_id", "customer_id", "product_id", "quantity", "price",
+                        (F.col("quantity") * F.col("price")).alias("total_price"), *extra, "order_date")
 
 
 def processed_view(typed: DataFrame) -> DataFrame:
@@ -128,15 +128,14 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 def cast_flags(raw: DataFrame) -> DataFrame:
     """Raw lines with the parsed values and which of the three casts failed."""
-    q = casts.to_int("quantity")
-    p = casts.to_double("price")
-    d = casts.to_date_key("order_date")
-    return raw.select(
-        "*",
-        casts.bad_value("quantity", q).alias("bad_quantity"),
-        casts.bad_value("price", p).alias("bad_price"),
-        casts.bad_value("order_date", d).alias("bad_date"),
-        d.alias("date_key"),
+    parsed = raw.select("*", casts.to_int("quantity").alias("_q"), casts.to_double("price").alias("_p"),
+                        casts.to_date_key("order_date").alias("date_key"))
+    return parsed.select(
+        *raw.columns,
+        casts.bad_value("quantity", F.col("_q")).alias("bad_quantity"),
+        casts.bad_value("price", F.col("_p")).alias("bad_price"),
+        casts.bad_value("order_date", F.col("date_key")).alias("bad_date"),
+        "date_key",
     )
 
 
@@ -176,10 +175,9 @@ def distinct_totals(raw: DataFrame) -> DataFrame:
     """Each distinct (quantity text, price text) pair with its typed line total."""
     pairs = raw.select(F.col("quantity").alias("quantity_text"),
                        F.col("price").alias("price_text")).distinct()
-    q = casts.to_int("quantity_text")
-    p = casts.to_double("price_text")
-    return pairs.select("quantity_text", "price_text", q.alias("quantity"), p.alias("price"),
-                        (q * p).alias("total_price"))
+    typed = pairs.select("quantity_text", "price_text", casts.to_int("quantity_text").alias("quantity"),
+                         casts.to_double("price_text").alias("price"))
+    return typed.withColumn("total_price", F.col("quantity") * F.col("price"))
 
 
 def in_date_range(start: str, end: str, column: str = "order_date") -> Column:

@@ -19,7 +19,7 @@ from keelson.operators import orders
 from keelson.plans.orders import DATE_SQL, PRICE_SQL, QUANTITY_SQL, TYPED_ORDERS_SQL
 from keelson.session import fresh_path, shared_dir, unique_name
 from keelson.sources import files, sinks
-from keelson.sources.tables import load_table
+from keelson.sources.tables import load_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def run_etl(raw: DataFrame, path: str, table: str, database: str = ANALYTICS_DB,
 
 def _load(spark: SparkSession, folder: str) -> tuple[str, str]:
     path = fresh_path(spark, "processed-orders")
-    _, name = run_etl(load_table(spark, folder, "raw_orders"), path, unique_name("processed_orders"))
+    _, name = run_etl(spread(load_table(spark, folder, "raw_orders")), path, unique_name("processed_orders"))
     return path, name
 
 
@@ -101,7 +101,7 @@ def evolve_order_schema(spark: SparkSession, folder: str) -> DataFrame:
 def evolved_orders_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Load both feed versions, aligned by name, into one partitioned table."""
     path = fresh_path(spark, "processed-orders-evolved")
-    typed = orders.type_orders(evolve_order_schema(spark, folder))
+    typed = orders.type_orders(spread(evolve_order_schema(spark, folder)))
     sinks.write_partitioned(typed.select(*EVOLVED_SCHEMA.fieldNames()), path)
     return sinks.read_partitioned(spark, path, EVOLVED_SCHEMA)
 

@@ -20,3 +20,17 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, folder, n) for n in names]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
+
+    A single large file with one row group is read by one task, which would
+    leave the row-local parsing that follows on one core. Inputs that
+    already have enough partitions (many files, as at scale) are returned
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
