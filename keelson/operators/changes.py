@@ -15,9 +15,11 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.ranking import balanced_row_number
+
 KEY = ["user_id", "task_id"]
 TASK_COLUMNS = ["user_id", "task_id", "description", "completed", "created_at", "updated_at"]
 
@@ -125,10 +127,15 @@ def tasks_for(tasks: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def list_tasks(tasks: DataFrame) -> DataFrame:
-    """Each user's tasks, newest first, missing creation times last, then by task ID."""
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_last(), F.col("task_id").asc())
-    return tasks.select("user_id", F.row_number().over(w).cast("int").alias("position"), "task_id",
-                        "description", "completed", "created_at")
+    """Each user's tasks, newest first, missing creation times last, then by task ID.
+
+    Positions come from a balanced row number, so a user owning a large
+    share of all tasks is numbered by many tasks in parallel.
+    """
+    order = [F.col("created_at").desc_nulls_last(), F.col("task_id").asc_nulls_last()]
+    ranked = balanced_row_number(tasks.select("user_id", "task_id", "description", "completed", "created_at"),
+                                 "user_id", order)
+    return ranked.select("user_id", "position", "task_id", "description", "completed", "created_at")
 
 
 # White space of any kind: ASCII spaces and controls that count as space,
