@@ -186,3 +186,35 @@ def duration_quantiles(jobs: DataFrame, accuracy: int = 10000) -> DataFrame:
     return (done.groupBy("vault", "resource_type")
             .agg(F.count(F.lit(1)).alias("job_rows"), q.alias("q"))
             .select("vault", "resource_type", "job_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
+
+
+def failing_streaks(daily: DataFrame, key: str = "resource_id") -> DataFrame:
+    """Per key: the longest run of consecutive days whose check failed, and all failing days.
+
+    Gaps and islands: for failing days, ``run_date - row_number`` is constant
+    within a run of consecutive days. The window per key spans at most the
+    days of the replayed range. Of equally long runs the latest is reported.
+    Keys that never failed get 0 and null dates.
+    """
+    failing = daily.where(~F.col("ok"))
+    order = Window.partitionBy(key).orderBy("run_date")
+    islands = failing.withColumn("_island", F.date_sub("run_date", F.row_number().over(order)))
+    runs = islands.groupBy(key, "_island").agg(F.count(F.lit(1)).cast("int").alias("days"),
+                                               F.min("run_date").alias("start"), F.max("run_date").alias("end"))
+    best = runs.groupBy(key).agg(F.max(F.struct("days", "start", "end")).alias("b"),
+                                 F.sum("days").cast("int").alias("failing_days"))
+    keys = daily.select(key).distinct()
+    return (keys.join(best, key, "left")
+            .select(key, F.coalesce(F.col("b.days"), F.lit(0)).alias("longest_gap_days"),
+                    F.col("b.start").alias("gap_start"), F.col("b.end").alias("gap_end"),
+                    F.coalesce("failing_days", F.lit(0)).alias("failing_days")))
+
+
+def completed_bytes_daily(jobs: DataFrame) -> DataFrame:
+    """Per UTC day and vault: completed jobs, their bytes, and the change from the previous day with data."""
+    done = jobs.where((F.col("state") == F.lit(SUCCESS_STATE)) & F.col("created_at").isNotNull())
+    daily = done.groupBy(timeutil.utc_date("created_at").alias("day"), "vault").agg(
+        F.count(F.lit(1)).alias("completed_jobs"),
+        F.coalesce(F.sum("backup_size_bytes"), F.lit(0)).cast("long").alias("backup_bytes"))
+    prev = F.lag("backup_bytes").over(Window.partitionBy("vault").orderBy("day"))
+    return daily.withColumn("change_bytes", F.col("backup_bytes") - prev)

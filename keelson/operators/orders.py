@@ -183,3 +183,20 @@ def distinct_totals(raw: DataFrame) -> DataFrame:
 def in_date_range(start: str, end: str, column: str = "order_date") -> Column:
     """Filter condition on the text date key; prunes partitions of a partitioned scan."""
     return (F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end))
+
+
+def late_arrivals(raw: DataFrame) -> DataFrame:
+    """Per upload file dated by its path (``.../YYYY/MM/...``): lines dated before that month.
+
+    Late lines land in earlier date partitions, so reloading such a file
+    rewrites partitions outside its own month.
+    """
+    month = F.regexp_extract("source_file", r"/([0-9]{4})/([0-9]{2})/", 0)
+    file_month = F.when(month != "", F.concat(F.substring(month, 2, 4), F.lit("-"), F.substring(month, 7, 2)))
+    keyed = raw.select("source_file", file_month.alias("file_month"), casts.to_date_key("order_date").alias("d"))
+    late = F.col("d") < F.concat(F.col("file_month"), F.lit("-01"))
+    return (keyed.where(F.col("file_month").isNotNull())
+            .groupBy("source_file", "file_month")
+            .agg(F.count(F.when(late, 1)).alias("late_lines"),
+                 F.countDistinct(F.when(late, F.col("d"))).alias("late_dates"),
+                 F.min(F.when(late, F.col("d"))).alias("earliest_date")))

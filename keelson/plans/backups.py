@@ -203,6 +203,16 @@ def on_demand_backup_run(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("done", F.lit(True)).alias("done")))
 
 
+def backup_gap_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per resource: the longest run of consecutive failed daily checks in the replayed range."""
+    return audit.failing_streaks(verify_daily(spark, folder))
+
+
+def backup_bytes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and vault: completed backups, their bytes and the day-over-day change."""
+    return audit.completed_bytes_daily(_jobs(spark, folder))
+
+
 # --- Failure model ---------------------------------------------------------------
 
 def backup_failure_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,3 +431,21 @@ PURGE_PLAN_SELECTIONS_SQL = (
 )
 
 PURGE_VAULT_POINTS_SQL = "SELECT point_id, vault, vault = 'cold-archive' AS removed FROM recovery_points"
+
+BACKUP_GAP_STREAKS_SQL = (
+    "WITH d AS (" + VERIFY_DAILY_SQL + "), f AS (SELECT resource_id, run_date, run_date - CAST(row_number() OVER "
+    "(PARTITION BY resource_id ORDER BY run_date) AS INTEGER) AS island FROM d WHERE NOT ok), "
+    "r AS (SELECT resource_id, CAST(count(*) AS INTEGER) AS days, min(run_date) AS s, max(run_date) AS e FROM f "
+    "GROUP BY resource_id, island), b AS (SELECT resource_id, days, s, e, row_number() OVER (PARTITION BY "
+    "resource_id ORDER BY days DESC, s DESC) AS rn, CAST(sum(days) OVER (PARTITION BY resource_id) AS INTEGER) "
+    "AS total FROM r) SELECT k.resource_id, coalesce(b.days, 0) AS longest_gap_days, b.s AS gap_start, "
+    "b.e AS gap_end, coalesce(b.total, 0) AS failing_days FROM (SELECT DISTINCT resource_id FROM d) k "
+    "LEFT JOIN b ON b.resource_id = k.resource_id AND b.rn = 1"
+)
+
+BACKUP_BYTES_DAILY_SQL = (
+    "WITH d AS (SELECT CAST(created_at AS DATE) AS day, vault, count(*) AS completed_jobs, "
+    "CAST(coalesce(sum(backup_size_bytes), 0) AS BIGINT) AS backup_bytes FROM backup_jobs "
+    "WHERE state = 'COMPLETED' AND created_at IS NOT NULL GROUP BY ALL) "
+    "SELECT *, backup_bytes - lag(backup_bytes) OVER (PARTITION BY vault ORDER BY day) AS change_bytes FROM d"
+)

@@ -34,6 +34,8 @@ CASES = [
     ("expired_points_by_vault", plans.EXPIRED_POINTS_BY_VAULT_SQL, ()),
     ("purge_plan_selections", plans.PURGE_PLAN_SELECTIONS_SQL, ()),
     ("purge_vault_points", plans.PURGE_VAULT_POINTS_SQL, ()),
+    ("backup_gap_streaks", plans.BACKUP_GAP_STREAKS_SQL, ()),
+    ("backup_bytes_daily", plans.BACKUP_BYTES_DAILY_SQL, ()),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("duplicate_order_lines", plans.DUPLICATE_ORDER_LINES_SQL),
     ("orders_cast_failures", plans.ORDERS_CAST_FAILURES_SQL),
     ("source_file_audit", plans.SOURCE_FILE_AUDIT_SQL),
+    ("order_late_arrivals", plans.ORDER_LATE_ARRIVALS_SQL),
 ]
 
 
