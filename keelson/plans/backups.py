@@ -259,7 +259,7 @@ def purge_vault_points(spark: SparkSession, folder: str, vault: str = PURGED_VAU
     return points.select("point_id", "vault", (F.col("vault") == F.lit(vault)).alias("removed"))
 
 
-# --- Reference SQL ---------------------------------------------------------------
+# --- The same results in SQL (checked in DuckDB by the tests) ---
 
 _WINDOW_SQL = ("created_at > TIMESTAMPTZ '2026-03-14 09:00:00+00' "
                "AND created_at <= TIMESTAMPTZ '2026-03-15 11:00:00+00'")

@@ -115,7 +115,7 @@ def deprecate_missing_sources(spark: SparkSession, folder: str) -> DataFrame:
     return files.deprecate_missing(load_table(spark, folder, "crawl_inventory"), present)
 
 
-# --- Reference SQL -------------------------------------------------------------
+# --- The same results in SQL (checked in DuckDB by the tests) ---
 
 EVOLVE_ORDER_SCHEMA_SQL = (
     "SELECT order_id, customer_id, product_id, quantity, price, order_date, note, NULL AS discount, source_file "

@@ -153,7 +153,7 @@ def process_task_requests(spark: SparkSession, folder: str) -> DataFrame:
                             fresh_path(spark, "task-requests"), uuid.uuid4().hex[:8])
 
 
-# --- Reference SQL -------------------------------------------------------------
+# --- The same results in SQL (checked in DuckDB by the tests) ---
 
 FLATTEN_REQUESTS_SQL = (
     "SELECT seq, ts, requestContext.requestId AS request_id, "

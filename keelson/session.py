@@ -8,7 +8,6 @@ fresh temporary folder is taken when the setting is missing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,7 +81,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") or os.path.isabs(path)

@@ -41,7 +41,7 @@ def _folder_prefix(folder: str) -> str:
     return f + "/"
 
 
-def _relative(folder: str) -> F.Column:
+def source_path(folder: str) -> F.Column:
     """The scanned file's path relative to ``folder``."""
     prefix = _folder_prefix(folder)
     path = F.col("_metadata.file_path")
@@ -60,7 +60,7 @@ def read_raw_csv(spark: SparkSession, folder: str, columns: list[str] | None = N
     cols = columns or ORDER_FILE_COLUMNS
     df = spark.read.options(**CSV_OPTIONS).schema(text_schema(cols)).csv(folder)
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols],
-                     _relative(folder).alias("source_file"))
+                     source_path(folder).alias("source_file"))
 
 
 def crawl(spark: SparkSession, folder: str, database: str, table: str, location_options: dict | None = None

@@ -66,6 +66,11 @@ def create_external_table(spark: SparkSession, database: str, table: str, column
     return name
 
 
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a registered table by name; partition filters prune at planning time."""
+    return spark.table(table)
+
+
 def discover_partitions(spark: SparkSession, table: str) -> None:
     """Register partitions written since the last discovery and drop those whose files are gone."""
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")

@@ -30,7 +30,9 @@ def spread(df: DataFrame) -> DataFrame:
     already have enough partitions (many files, as at scale) are returned
     unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (e.g. remote clients) keep the plan as is
+        return df
+    return df.repartition(cores) if partitions < cores else df

@@ -23,7 +23,7 @@ def order_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(folder)
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in files.ORDER_FILE_COLUMNS],
-                     files._relative(folder).alias("source_file"))
+                     files.source_path(folder).alias("source_file"))
 
 
 def start_order_ingest(spark: SparkSession, folder: str, out_path: str, checkpoint: str,

@@ -1,4 +1,4 @@
-"""Backup auditing, trigger and retention jobs, compared with reference SQL or brute force."""
+"""Backup auditing, trigger and retention jobs, compared with SQL run in DuckDB or brute force."""
 
 from __future__ import annotations
 

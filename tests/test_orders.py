@@ -1,4 +1,4 @@
-"""Order typing and analytics, compared with the reference SQL in DuckDB."""
+"""Order typing and analytics, compared with the same results written in SQL and run in DuckDB."""
 
 from __future__ import annotations
 
