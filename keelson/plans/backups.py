@@ -324,8 +324,8 @@ VERIFY_DAILY_SQL = (
     "WITH days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY)) "
     "AS DATE) AS run_date), "
     "j AS (SELECT d.run_date, b.* FROM days d JOIN backup_jobs b ON b.vault = 'dr-primary' "
-    "AND b.created_at > CAST(d.run_date AS TIMESTAMP) + INTERVAL 11 HOUR - INTERVAL 26 HOUR "
-    "AND b.created_at <= CAST(d.run_date AS TIMESTAMP) + INTERVAL 11 HOUR), "
+    "AND timezone('UTC', b.created_at) > CAST(d.run_date AS TIMESTAMP) + INTERVAL 11 HOUR - INTERVAL 26 HOUR "
+    "AND timezone('UTC', b.created_at) <= CAST(d.run_date AS TIMESTAMP) + INTERVAL 11 HOUR), "
     "t AS (SELECT *, row_number() OVER (PARTITION BY run_date, resource_id ORDER BY " + _NEWEST_SQL + ") AS rn "
     "FROM j), v AS (SELECT run_date, resource_id, count(*) AS c, bool_or(coalesce(state = 'COMPLETED', false)) "
     "AS ok FROM t WHERE rn <= 3 GROUP BY ALL) "
@@ -350,7 +350,7 @@ LAST_GOOD_BACKUP_SQL = (
 )
 
 JOB_STATE_COUNTS_DAILY_SQL = (
-    "SELECT CAST(created_at AS DATE) AS day, vault, state, count(*) AS job_rows FROM backup_jobs "
+    "SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, vault, state, count(*) AS job_rows FROM backup_jobs "
     "WHERE created_at IS NOT NULL GROUP BY ALL"
 )
 
@@ -377,7 +377,7 @@ BACKUP_JOB_MANIFEST_SQL = (
     "WITH " + _REQUESTS_SQL + ", x AS (SELECT request_id, CAST(p - 1 AS INTEGER) AS position, "
     "resource_arns[p] AS resource_id, vault, NULL AS selection_name FROM r, LATERAL (SELECT "
     "unnest(generate_series(1, len(resource_arns))) AS p) WHERE len(resource_arns) > 0 UNION ALL "
-    "SELECT request_id, NULL, NULL, vault, 'on-demand-' || strftime(requested_at, '%Y%m%dT%H%M%SZ') FROM r "
+    "SELECT request_id, NULL, NULL, vault, 'on-demand-' || strftime(timezone('UTC', requested_at), '%Y%m%dT%H%M%SZ') FROM r "
     "WHERE coalesce(len(resource_arns), 0) = 0) SELECT request_id, position, resource_id, vault, selection_name, "
     "60 AS start_window_minutes, 120 AS complete_window_minutes, 30 AS delete_after_days, "
     "CASE WHEN position IS NULL THEN MAP {'TriggeredBy': 'Lambda', 'Selection': 'Tag', "
@@ -444,7 +444,7 @@ BACKUP_GAP_STREAKS_SQL = (
 )
 
 BACKUP_BYTES_DAILY_SQL = (
-    "WITH d AS (SELECT CAST(created_at AS DATE) AS day, vault, count(*) AS completed_jobs, "
+    "WITH d AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, vault, count(*) AS completed_jobs, "
     "CAST(coalesce(sum(backup_size_bytes), 0) AS BIGINT) AS backup_bytes FROM backup_jobs "
     "WHERE state = 'COMPLETED' AND created_at IS NOT NULL GROUP BY ALL) "
     "SELECT *, backup_bytes - lag(backup_bytes) OVER (PARTITION BY vault ORDER BY day) AS change_bytes FROM d"

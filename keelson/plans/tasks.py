@@ -230,7 +230,7 @@ LIST_TASKS_SQL = (
 
 TASKS_FOR_USERS_SQL = (
     "SELECT * FROM tasks WHERE user_id IN (SELECT user_id FROM (" + FLATTEN_REQUESTS_SQL + ") "
-    "WHERE CAST(ts AS DATE) = DATE '2026-02-14' AND user_id IS NOT NULL)"
+    "WHERE CAST(timezone('UTC', ts) AS DATE) = DATE '2026-02-14' AND user_id IS NOT NULL)"
 )
 
 DELETE_TASKS_SQL = (
@@ -247,6 +247,6 @@ INSERT_TASKS_SQL = (
 )
 
 APPROX_ACTIVE_USERS_EXACT_SQL = (
-    "SELECT CAST(ts AS DATE) AS day, count(*) AS requests, CAST(count(DISTINCT user_id) AS DOUBLE) AS users_estimate "
+    "SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS requests, CAST(count(DISTINCT user_id) AS DOUBLE) AS users_estimate "
     "FROM (" + FLATTEN_REQUESTS_SQL + ") GROUP BY 1"
 )
