@@ -87,6 +87,16 @@ def fold_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in VERSION_COLUMNS])
 
 
+def merge_states(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Fold a folded delta into a folded state: full outer join on the key, latest version per field.
+
+    The same result as folding the union, but when ``state`` is bucketed by
+    the key only the delta is shuffled to meet it.
+    """
+    joined = state.alias("s").join(delta.alias("d"), KEY, "full_outer")
+    return joined.select(*KEY, *[F.greatest(F.col(f"s.{c}"), F.col(f"d.{c}")).alias(c) for c in VERSION_COLUMNS])
+
+
 def current_rows(folded: DataFrame) -> DataFrame:
     """The snapshot rows of a folded state: keys whose latest change is not a delete."""
     return (folded.where(F.col("kind_v.v") != "delete")

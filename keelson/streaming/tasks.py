@@ -2,55 +2,108 @@
 
 The snapshot is kept as a folded state: per key, the latest ``(seq, value)``
 of every field (see :func:`keelson.operators.changes.fold_versions`). Each
-micro-batch classifies its requests, folds their accepted changes into the
-newest complete state version and writes the result as a new version named
-by the batch ID. A replayed batch reads the same previous version and
-rewrites the same new one; the version being read is never overwritten.
-Because folding is order-insensitive and idempotent, late rows (a lower
-seq after higher ones) and repeated deliveries land exactly as if the log
-had been applied one request at a time in seq order.
+micro-batch classifies its requests, folds their accepted changes, merges
+them into the newest complete state version and writes the result as a new
+version named by the batch ID. A replayed batch reads the same previous
+version and rewrites the same new one; the version being read is never
+overwritten. Because folding is order-insensitive and idempotent, late rows
+(a lower seq after higher ones) and repeated deliveries land exactly as if
+the log had been applied one request at a time in seq order.
+
+State versions are Parquet tables bucketed by ``(user_id, task_id)``, so
+the merge shuffles only the micro-batch's changes, never the whole state.
+The bucket count is fixed for a state folder: keep it unchanged across
+restarts of the same stream.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators import changes, requests
+from keelson.session import shared_dir
 from keelson.sources import versions
 
+STATE_DATABASE = "keelson_state"
+STATE_BUCKETS = 64
+
+
+def _state_ddl(state: DataFrame | None = None) -> str:
+    fields = (state.schema.fields if state is not None else None)
+    if fields is None:
+        return ("`user_id` string, `task_id` string, `description_v` struct<ord:bigint,v:string>, "
+                "`completed_v` struct<ord:bigint,v:boolean>, `created_at_v` struct<ord:bigint,v:timestamp>, "
+                "`updated_at_v` struct<ord:bigint,v:timestamp>, `kind_v` struct<ord:bigint,v:string>")
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
+def _table(state_root: str, version: int) -> str:
+    tag = hashlib.sha1(state_root.encode()).hexdigest()[:12]
+    return f"{STATE_DATABASE}.tasks_{tag}_v{version}"
+
+
+def _database(spark: SparkSession) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STATE_DATABASE} LOCATION '{shared_dir(spark)}/{STATE_DATABASE}.db'")
+
+
+def write_state(state: DataFrame, state_root: str, version: int, buckets: int = STATE_BUCKETS) -> None:
+    """Write one state version as a Parquet table bucketed and sorted by the key."""
+    _database(state.sparkSession)
+    (state.write.mode("overwrite").bucketBy(buckets, *changes.KEY).sortBy(*changes.KEY)
+     .option("path", versions.version_path(state_root, version)).saveAsTable(_table(state_root, version)))
+
+
+def read_state(spark: SparkSession, state_root: str, version: int, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Read one state version, declaring its buckets (also after a restart in a new session)."""
+    _database(spark)
+    name = _table(state_root, version)
+    keys = ", ".join(changes.KEY)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_state_ddl()}) USING parquet CLUSTERED BY ({keys}) "
+              f"SORTED BY ({keys}) INTO {buckets} BUCKETS "
+              f"LOCATION '{versions.version_path(state_root, version)}'")
+    return spark.table(name)
+
 
 def initial_state(tasks: DataFrame) -> DataFrame:
     """The folded state of a plain snapshot."""
     return changes.fold_versions(changes.field_versions(changes.snapshot_rows(tasks)))
 
 
+def batch_delta(envelopes: DataFrame) -> DataFrame:
+    """The folded accepted changes of one batch of request envelopes."""
+    return changes.fold_versions(changes.field_versions(changes.change_log(requests.classify_requests(envelopes))))
+
+
 def fold_batch(state: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Fold one batch of request envelopes into a state."""
-    log = changes.change_log(requests.classify_requests(envelopes))
-    return changes.fold_versions(state.unionByName(changes.field_versions(log)))
+    """Merge one batch of request envelopes into a state."""
+    return changes.merge_states(state, batch_delta(envelopes))
 
 
 def start_task_maintenance(envelopes: DataFrame, tasks: DataFrame, state_root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Maintain versioned snapshots of the task table under ``state_root``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
         previous = versions.latest_before(spark, state_root, version)
-        state = (initial_state(tasks) if previous is None
-                 else spark.read.parquet(versions.version_path(state_root, previous)))
-        fold_batch(state, batch).write.mode("overwrite").parquet(versions.version_path(state_root, version))
+        if previous is None:
+            write_state(initial_state(tasks), state_root, 0, buckets)
+            previous = 0
+        state = read_state(spark, state_root, previous, buckets)
+        write_state(fold_batch(state, batch), state_root, version, buckets)
 
     writer = envelopes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_snapshot(spark: SparkSession, state_root: str) -> DataFrame:
+def current_snapshot(spark: SparkSession, state_root: str, buckets: int = STATE_BUCKETS) -> DataFrame:
     """The task rows of the newest complete state version."""
     done = versions.complete_versions(spark, state_root)
     if not done:
         raise FileNotFoundError(f"no complete snapshot version under {state_root}")
-    return changes.current_rows(spark.read.parquet(versions.version_path(state_root, done[-1])))
+    return changes.current_rows(read_state(spark, state_root, done[-1], buckets))
