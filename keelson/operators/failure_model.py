@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -99,7 +98,26 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
                       F.col("prediction"))
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    ev = BinaryClassificationEvaluator(rawPredictionCol="failure_probability", labelCol="label",
-                                       metricName="areaUnderROC")
-    return ev.evaluate(scored)
+def area_under_roc(scored: DataFrame, bins: int = 10_000) -> float | None:
+    """Area under the ROC curve from binned scores, or None when only one class is present.
+
+    Positives and negatives are counted per score bin by a grouped
+    aggregation (at most ``bins`` rows reach the driver); each positive
+    scores against the negatives in lower bins, half for those in its own
+    bin. The bin width bounds the error to ties within 1/``bins``.
+    """
+    b = F.least(F.floor(F.col("failure_probability") * bins), F.lit(bins - 1)).cast("int")
+    counts = (scored.where(F.col("failure_probability").isNotNull())
+              .groupBy(b.alias("bin"))
+              .agg(F.sum("label").alias("pos"), (F.count(F.lit(1)) - F.sum("label")).alias("neg"))
+              .orderBy("bin").collect())
+    positives = sum(r.pos for r in counts)
+    negatives = sum(r.neg for r in counts)
+    if positives == 0 or negatives == 0:
+        return None
+    below = 0.0
+    wins = 0.0
+    for r in counts:
+        wins += r.pos * (below + 0.5 * r.neg)
+        below += r.neg
+    return wins / (positives * negatives)

@@ -228,7 +228,7 @@ def backup_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     train, test = failure_model.time_split(spark.read.parquet(staged))
     model = failure_model.train(train)
     scored = failure_model.score(model, test)
-    log.info("held-out area under ROC: %.4f", failure_model.area_under_roc(scored))
+    log.info("held-out area under ROC: %s", failure_model.area_under_roc(scored))
     return scored
 
 

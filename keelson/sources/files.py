@@ -63,18 +63,19 @@ def read_raw_csv(spark: SparkSession, folder: str, columns: list[str] | None = N
                      source_path(folder).alias("source_file"))
 
 
-def crawl(spark: SparkSession, folder: str, database: str, table: str, location_options: dict | None = None
-          ) -> DataFrame:
+def crawl(spark: SparkSession, folder: str, database: str, table: str, location_options: dict | None = None,
+          sampling_ratio: float = 1.0) -> DataFrame:
     """Infer column types of the files under ``folder`` and register them as a table.
 
     Returns the inferred schema as rows (position, column_name, data_type).
-    Inference samples the data, so it belongs to the crawl, not the load.
+    Inference reads the data, so it belongs to the crawl, not the load; on a
+    large landing folder a ``sampling_ratio`` below 1 reads a fraction of it.
     """
-    opts = dict(CSV_OPTIONS, inferSchema="true", **(location_options or {}))
+    opts = dict(CSV_OPTIONS, inferSchema="true", samplingRatio=str(sampling_ratio), **(location_options or {}))
     inferred = spark.read.options(**opts).csv(folder).schema
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields)
-    options = ", ".join(f"'{k}' '{v}'" for k, v in opts.items() if k != "inferSchema")
+    options = ", ".join(f"'{k}' '{v}'" for k, v in opts.items() if k not in ("inferSchema", "samplingRatio"))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING csv "
               f"OPTIONS ({options}) LOCATION '{folder}'")
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(inferred.fields)]

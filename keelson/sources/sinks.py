@@ -13,8 +13,7 @@ of sending each date whole to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -39,11 +38,22 @@ def overwrite_partitions(df: DataFrame, path: str, by: str = "order_date") -> No
 
 
 def write_counted(df: DataFrame, path: str, by: str = "order_date", replace_all: bool = True) -> int:
-    """Write as above and return the number of rows written, counted during the write."""
-    obs = Observation("load")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (write_partitioned if replace_all else overwrite_partitions)(observed, path, by)
-    return int(obs.get["rows"])
+    """Write as above and return the number of rows loaded.
+
+    After a full replacement the written dataset is exactly this load, so
+    its rows are counted from the Parquet files (footers, no column data),
+    which also confirms what landed. A partition replacement keeps other
+    partitions, so the load itself is counted (a scan pruned to no columns).
+    ``Dataset.observe`` would count during the write, but in Spark 4.1 it
+    leaves the session unable to serialize later closures (ML models among
+    them), so it is not used.
+    """
+    if replace_all:
+        write_partitioned(df, path, by)
+        return df.sparkSession.read.parquet(path).count()
+    rows = df.count()
+    overwrite_partitions(df, path, by)
+    return rows
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -72,14 +72,19 @@ def initial_state(tasks: DataFrame) -> DataFrame:
     return changes.fold_versions(changes.field_versions(changes.snapshot_rows(tasks)))
 
 
-def batch_delta(envelopes: DataFrame) -> DataFrame:
-    """The folded accepted changes of one batch of request envelopes."""
-    return changes.fold_versions(changes.field_versions(changes.change_log(requests.classify_requests(envelopes))))
+def batch_delta(envelopes: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """The folded accepted changes of one batch, hash-partitioned like the state's buckets.
 
+    One exchange on the key into the bucket count serves both the fold and
+    the join with the bucketed state.
+    """
+    rows = changes.field_versions(changes.change_log(requests.classify_requests(envelopes)))
+    return changes.fold_versions(rows.repartition(buckets, *changes.KEY))
 
-def fold_batch(state: DataFrame, envelopes: DataFrame) -> DataFrame:
+
+def fold_batch(state: DataFrame, envelopes: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge one batch of request envelopes into a state."""
-    return changes.merge_states(state, batch_delta(envelopes))
+    return changes.merge_states(state, batch_delta(envelopes, buckets))
 
 
 def start_task_maintenance(envelopes: DataFrame, tasks: DataFrame, state_root: str, checkpoint: str,
@@ -94,7 +99,7 @@ def start_task_maintenance(envelopes: DataFrame, tasks: DataFrame, state_root: s
             write_state(initial_state(tasks), state_root, 0, buckets)
             previous = 0
         state = read_state(spark, state_root, previous, buckets)
-        write_state(fold_batch(state, batch), state_root, version, buckets)
+        write_state(fold_batch(state, batch, buckets), state_root, version, buckets)
 
     writer = envelopes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -9,17 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from frames import duck_for
 from keelson.session import build_session
 
-TABLES = [
-    "raw_orders", "raw_orders_v2", "crawl_inventory", "resources", "backup_requests",
-    "backup_jobs", "job_states", "recovery_points", "backup_plans", "plan_selections",
-    "tasks", "request_envelopes",
-]
-
 
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -48,16 +42,6 @@ def odd() -> str:
     return data_folder("odd")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck01(sf01):
     return duck_for(sf01)

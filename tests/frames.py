@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from decimal import Decimal
 from datetime import datetime, timezone
 
+import duckdb
 import pandas as pd
 
 
@@ -84,3 +86,23 @@ def assert_same(df, con, sql: str, ndigits: int = 6, json_cols: tuple[str, ...]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+TABLES = [
+    "raw_orders", "raw_orders_v2", "crawl_inventory", "resources", "backup_requests",
+    "backup_jobs", "job_states", "recovery_points", "backup_plans", "plan_selections",
+    "tasks", "request_envelopes",
+]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection in UTC with each test table as a view under its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+

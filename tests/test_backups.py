@@ -180,3 +180,14 @@ def test_failure_labels_take_the_finished_listing(spark):
                                        "created_at timestamp, completed_at timestamp, state string, request_id string")
     got = {r.job_id: r.label for r in failure_model.final_jobs(jobs).collect()}
     assert got == {"j1": 1.0, "j2": 0.0}
+
+
+def test_binned_auc_matches_pairwise_count(spark):
+    from keelson.operators import failure_model
+    rows = [(0.9, 1.0), (0.8, 0.0), (0.7, 1.0), (0.3, 0.0), (0.3, 1.0), (0.1, 0.0), (0.05, 0.0)]
+    scored = spark.createDataFrame(rows, "failure_probability double, label double")
+    pos = [p for p, y in rows if y == 1.0]
+    neg = [p for p, y in rows if y == 0.0]
+    pairwise = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
+    assert abs(failure_model.area_under_roc(scored) - pairwise) < 1e-9
+    assert failure_model.area_under_roc(scored.where("label = 1")) is None
