@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Characters with code at most U+0020 (spaces, tabs, line breaks, other
 # control characters), which the casts strip from both ends.
 _EDGE = r"[\x{0}-\x{20}]"
-_EDGE_CONTROL = rf"^{_EDGE}+|{_EDGE}+$"
+_EDGE_CONTROL = rf"^{_EDGE}+|{_EDGE}+\z"
 
 # Each accepted form is matched whole, edge characters included, by
 # ``regexp_substr``, which gives null when the text does not match; every
@@ -25,17 +25,17 @@ _EDGE_CONTROL = rf"^{_EDGE}+|{_EDGE}+$"
 # nested chain of functions and evaluates each step once per row.
 
 # Integer text: optional sign, digits, optional fraction; at least one digit.
-_INT_TEXT = rf"^{_EDGE}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){_EDGE}*$"
+_INT_TEXT = rf"^{_EDGE}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+){_EDGE}*\z"
 
 # Floating-point text: optional sign, digits with at most one '.', optional
 # exponent, optional trailing type letter d, D, f or F; or NaN and infinity
 # spelled 'nan', 'inf' or 'infinity' in any case, with an optional sign.
 _DOUBLE_TEXT = (rf"^{_EDGE}*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?"
-                rf"|(?i:nan|inf|infinity)){_EDGE}*$")
+                rf"|(?i:nan|inf|infinity)){_EDGE}*\z")
 
 # Date text: a year of four to seven digits, then optionally month and day of
 # one or two digits; after the day, a space or 'T' and any text may follow.
-_DATE_TEXT = rf"^{_EDGE}*[0-9]{{4,7}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T][\s\S]*)?)?)?{_EDGE}*$"
+_DATE_TEXT = rf"^{_EDGE}*[0-9]{{4,7}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T][\s\S]*)?)?)?{_EDGE}*\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -49,7 +49,7 @@ def strip_controls(col: Column | str) -> Column:
 
 def is_blank(col: Column | str) -> Column:
     """True for null text or text made only of characters up to U+0020."""
-    return F.coalesce(_c(col).rlike(rf"^{_EDGE}*$"), F.lit(True))
+    return F.coalesce(_c(col).rlike(rf"^{_EDGE}*\z"), F.lit(True))
 
 
 def to_int(col: Column | str) -> Column:
@@ -60,7 +60,7 @@ def to_int(col: Column | str) -> Column:
     """
     valid = F.regexp_substr(_c(col), F.lit(_INT_TEXT))
     whole = F.regexp_replace(valid, rf"{_EDGE_CONTROL}|\.[0-9]*", "")
-    return F.regexp_replace(whole, r"^[+-]?$", "0").try_cast("int")
+    return F.regexp_replace(whole, r"^[+-]?\z", "0").try_cast("int")
 
 
 def to_double(col: Column | str) -> Column:

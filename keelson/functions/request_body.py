@@ -33,7 +33,8 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# Numbers are never used, so whole ones of any length are read as floats.
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=float)
 
 
 def _clean_text(s: str) -> str:

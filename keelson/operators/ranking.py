@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import fresh_path
+
 
 def balanced_row_number(df: DataFrame, group: str, order: list[Column], out: str = "position",
                         slices: int | None = None) -> DataFrame:
@@ -25,10 +27,15 @@ def balanced_row_number(df: DataFrame, group: str, order: list[Column], out: str
              .sortWithinPartitions(F.col(group), *order)
              .withColumn("_slice", F.spark_partition_id())
              .withColumn("_seq", F.monotonically_increasing_id()))
+    # Written once: a second evaluation could cut the slices elsewhere.
+    path = fresh_path(df.sparkSession, "ranked")
+    keyed.write.parquet(path)
+    keyed = df.sparkSession.read.parquet(path)
     counts = keyed.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", group, "_first",
+    offsets = counts.select(F.col("_slice").alias("_in"), F.col(group).alias("_of"), "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = keyed.join(offsets, ["_slice", group])
+    same = F.col("_slice").eqNullSafe(F.col("_in")) & F.col(group).eqNullSafe(F.col("_of"))
+    joined = keyed.join(offsets, same).drop("_in", "_of")
     position = (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int")
     return joined.withColumn(out, position).drop("_slice", "_seq", "_first", "_offset")

@@ -192,3 +192,11 @@ def test_listing_puts_missing_creation_times_last(spark):
         .withColumn("description", F.lit(None).cast("string")).withColumn("completed", F.lit(None).cast("boolean"))
     got = sorted((r.user_id, r.position, r.task_id) for r in changes.list_tasks(tasks).collect())
     assert got == [("u", 1, "c"), ("u", 2, "a"), ("u", 3, "b"), ("v", 1, "z")]
+
+
+def test_casts_reject_unicode_line_ends_after_the_value(spark):
+    from keelson.functions.casts import is_blank, to_date_key, to_double, to_int
+    ends = ["\u0085", "\u2028", "\u2029"]
+    df = spark.createDataFrame([("12" + e, "2025-03" + e, e) for e in ends], "n string, d string, b string")
+    for row in df.select(to_int("n"), to_double("n"), to_date_key("d"), is_blank("b")).collect():
+        assert tuple(row) == (None, None, None, False)

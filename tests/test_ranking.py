@@ -29,3 +29,14 @@ def test_empty_and_single_row(spark):
     assert balanced_row_number(empty, "g", [F.col("k")]).count() == 0
     one = spark.createDataFrame([("a", "x")], "g string, k string")
     assert [tuple(r) for r in balanced_row_number(one, "g", [F.col("k")]).collect()] == [("a", "x", 1)]
+
+
+def test_keeps_every_row_and_column_of_large_tables(spark):
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5003).cast("string")).alias("g"),
+        F.xxhash64("id").alias("t"), F.col("id").cast("string").alias("k"), F.repeat(F.lit("x"), F.lit(20)).alias("note"))
+    order = [F.col("t").desc_nulls_last(), F.col("k").asc()]
+    got = balanced_row_number(df, "g", order, slices=16)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.count() == 400_000
+    assert want.join(got, ["k", "position", "note"], "left_anti").count() == 0
