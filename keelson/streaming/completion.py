@@ -56,6 +56,10 @@ STATE_SCHEMA = T.StructType([
 _ACTIVE = set(backups.ACTIVE_STATES)
 
 
+# How long observations wait for their request, and a decided request for stragglers.
+UNREGISTERED_DAYS = 60
+
+
 def registrations(requests: DataFrame, jobs: DataFrame, wait_seconds: int = backups.WAIT_SECONDS) -> DataFrame:
     """One registration event per request: its job list and deadline, at its request time."""
     pairs = backups.request_jobs(requests, jobs, wait_seconds)
@@ -103,40 +107,30 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     else:
         job_ids, deadline_us, observations, emitted = None, None, [], False
 
-    if state.hasTimedOut:
-        if not emitted and job_ids is not None:
-            statuses, t = decide(job_ids, deadline_us, observations)
-            yield _row(request_id, statuses, t is not None, t if t is not None else deadline_us)
+    if state.hasTimedOut and (emitted or job_ids is None):
         state.remove()
         return
-
-    for pdf in batches:
+    for pdf in batches if not state.hasTimedOut else ():
         for rec in pdf.itertuples(index=False):
             if rec.kind == "request":
                 job_ids = list(rec.job_ids)
                 deadline_us = int(rec.deadline_us)
-            elif not emitted:
+            elif rec.kind != "clock" and not emitted:
                 observations.append([rec.job_id, int(rec.event_us), int(rec.seq), rec.state])
+    watermark = state.getCurrentWatermarkMs()
+    wake = max(watermark, 0) + UNREGISTERED_DAYS * 86_400_000
     if job_ids is not None and not emitted:
-        statuses, t = decide(job_ids, deadline_us, observations)
-        if t is not None:
-            emitted = True
-            observations = []
-            yield _row(request_id, statuses, True, t)
-    if job_ids is not None:
+        # A late observation can still change a decision until the watermark passes it.
         observations = [o for o in observations if o[1] <= deadline_us]
-    state.update((json.dumps(job_ids) if job_ids is not None else None, deadline_us, json.dumps(observations),
-                  emitted))
-    if deadline_us is not None:
-        watermark = state.getCurrentWatermarkMs()
-        if deadline_us // 1000 > watermark:
-            state.setTimeoutTimestamp(deadline_us // 1000)
-        elif not emitted:
-            statuses, t = decide(job_ids, deadline_us, observations)
-            yield _row(request_id, statuses, t is not None, t if t is not None else deadline_us)
-            state.remove()
-    else:
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 0) + 24 * 3600 * 1000)
+        statuses, t = decide(job_ids, deadline_us, observations)
+        when = t if t is not None else deadline_us
+        if when // 1000 < watermark:
+            emitted, observations = True, []
+            yield _row(request_id, statuses, t is not None, when)
+        else:
+            wake = when // 1000 + 1
+    state.update((json.dumps(job_ids) if job_ids is not None else None, deadline_us, json.dumps(observations), emitted))
+    state.setTimeoutTimestamp(max(wake, watermark + 1))
 
 
 def _row(request_id: str, statuses: dict, done: bool, when_us: int) -> pd.DataFrame:
