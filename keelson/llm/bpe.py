@@ -13,7 +13,7 @@ from keelson.llm.batches import map_texts
 from keelson.sources.tables import load_table
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHE = 300_000
+CACHE = 150_000  # words of each of the two generations kept
 _coders: dict[str, "Automaton"] = {}
 
 
@@ -50,13 +50,14 @@ class Automaton:
             self.made[vocab[u + v]] = (vocab[u], vocab[v], step)
         self.table: dict[tuple[int, int], bool] = {}
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.breaks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def arc(self, last: int, token: int) -> bool:
         """Whether the token may follow the last one."""
         found = self.table.get((last, token))
         if found is None:
-            if len(self.table) > 4 * CACHE:
+            if len(self.table) > 8 * CACHE:
                 self.table.clear()
             found, state, until = True, last, 1 << 60
             while found and state is not None:
@@ -72,20 +73,24 @@ class Automaton:
         return found
 
     def encode_word(self, word: str) -> list[int]:
-        """Follow the one accepted path, keeping for each position the token that ends there."""
+        """Follow the one accepted path: longest arcs first, stepping back where none may follow.
+
+        Only one path reaches a position, so a position left once is never tried again.
+        """
         data = word.encode()
-        ends: list[int | None] = [None] * (len(data) + 1)
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(data[start:end])
-                if token is not None and (start == 0 or (ends[start] is not None and self.arc(ends[start], token))):
-                    ends[end] = token
+        path, dead, at, end = [], set(), 0, len(data)
+        while at < len(data):
+            for stop in range(min(end, at + self.longest), at, -1):
+                token = self.ids.get(data[at:stop])
+                if token is not None and stop not in dead and (not path or self.arc(path[-1], token)):
+                    path.append(token)
+                    at, end = stop, len(data)
                     break
-        out, end = [], len(data)
-        while end:
-            out.append(ends[end])
-            end -= len(self.labels[ends[end]])
-        return out[::-1]
+            else:
+                dead.add(at)
+                end = at - 1
+                at -= len(self.labels[path.pop()])
+        return path
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
@@ -96,10 +101,10 @@ class Automaton:
             for word in SPLIT.findall(part):
                 ids = self.known.get(word)
                 if ids is None:
-                    ids = self.encode_word(word)
+                    ids = self.older.get(word) or self.encode_word(word)
                     if len(word) < 40:
                         if len(self.known) > CACHE:
-                            self.known.clear()
+                            self.older, self.known = self.known, {}
                         self.known[word] = ids
                 out += ids
         return out
