@@ -42,11 +42,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def strip_controls(col: Column | str) -> Column:
-    """Remove characters with code at most U+0020 from both ends."""
-    return F.regexp_replace(_c(col), _EDGE_CONTROL, "")
-
-
 def is_blank(col: Column | str) -> Column:
     """True for null text or text made only of characters up to U+0020."""
     return F.coalesce(_c(col).rlike(rf"^{_EDGE}*\z"), F.lit(True))

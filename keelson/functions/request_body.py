@@ -59,13 +59,16 @@ def classify_body(body: str | None) -> tuple[str, str | None, bool | None]:
             done if isinstance(done, bool) else None)
 
 
-@F.pandas_udf(BODY_SCHEMA)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
+def _parse(bodies: pd.Series) -> pd.DataFrame:
     rows = [classify_body(None if b is None or (isinstance(b, float) and pd.isna(b)) else b) for b in bodies]
     return pd.DataFrame(rows, columns=["body_kind", "description", "completed"]).astype(
         {"completed": "object"})
 
 
+# Marked non-deterministic so that filters on its output never copy the parse below a projection.
+_parse_bodies = F.pandas_udf(_parse, BODY_SCHEMA).asNondeterministic()
+
+
 def parse_body(body: Column | str) -> Column:
     """A struct ``(body_kind, description, completed)`` for a JSON body column."""
     c = F.col(body) if isinstance(body, str) else body

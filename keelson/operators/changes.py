@@ -112,12 +112,7 @@ def apply_changes(tasks: DataFrame | None, changes: DataFrame) -> DataFrame:
 
 def insert_tasks(tasks: DataFrame, classified: DataFrame) -> DataFrame:
     """Apply accepted creates: new keys are added, an existing key is replaced whole."""
-    creates = change_log(classified, ("create",))
-    latest = (creates.groupBy(*KEY)
-              .agg(F.max(F.struct("ord", "description", "completed", "created_at", "updated_at")).alias("c"))
-              .select(*KEY, "c.description", "c.completed", "c.created_at", "c.updated_at"))
-    kept = tasks.join(latest.select(*KEY), KEY, "left_anti")
-    return kept.select(*TASK_COLUMNS).unionByName(latest.select(*TASK_COLUMNS))
+    return apply_changes(tasks, change_log(classified, ("create",)))
 
 
 def patch_tasks(tasks: DataFrame, classified: DataFrame) -> DataFrame:

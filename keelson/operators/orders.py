@@ -34,11 +34,6 @@ def row_count(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def with_total_price(df: DataFrame) -> DataFrame:
-    """Add ``total_price = quantity * price`` as an unrounded double."""
-    return df.withColumn("total_price", F.col("quantity") * F.col("price"))
-
-
 def type_orders(raw: DataFrame) -> DataFrame:
     """Type raw order lines and add the line total.
 
@@ -62,11 +57,6 @@ def type_orders(raw: DataFrame) -> DataFrame:
                         (F.col("quantity") * F.col("price")).alias("total_price"), *extra, "order_date")
 
 
-def processed_view(typed: DataFrame) -> DataFrame:
-    """The typed lines restricted to the analytics table's declared columns."""
-    return typed.select(*[c for c, _ in PROCESSED_COLUMNS], PARTITION_COLUMN[0])
-
-
 def spend_by(typed: DataFrame, key: str = "customer_id") -> DataFrame:
     """Total spend and line count per key; null totals are skipped by the sum."""
     return typed.groupBy(key).agg(

@@ -38,7 +38,7 @@ def flatten_requests(envelopes: DataFrame) -> DataFrame:
     ones; the user from the ``sub`` claim; the task ID from the path
     parameter, else the third '/'-separated piece of the path.
     """
-    return flatten_requests_rows(envelopes.dropDuplicates(["seq"]))
+    return flatten_requests_rows(envelopes).dropDuplicates(["seq"])
 
 
 def flatten_requests_rows(envelopes: DataFrame) -> DataFrame:

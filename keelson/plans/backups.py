@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import audit, backups, failure_model
 from keelson.session import fresh_path
+from keelson.sources import sinks
 from keelson.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -247,16 +248,20 @@ def expired_points_by_vault(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purge_plan_selections(spark: SparkSession, folder: str, plan_name: str = PURGED_PLAN) -> DataFrame:
-    """Selections of the plans with the given name flagged for removal."""
+    """Write the removed and the kept selections of the plans with the given name; return both, flagged."""
     plans = load_table(spark, folder, "backup_plans").where(F.col("plan_name") == F.lit(plan_name))
     selections = load_table(spark, folder, "plan_selections")
-    return backups.purge_flags(selections, plans, "plan_id").select("selection_id", "plan_id", "removed")
+    flagged = backups.purge_flags(selections, plans, "plan_id")
+    return (sinks.write_flagged(flagged, fresh_path(spark, "purged-selections"), "removed")
+            .select("selection_id", "plan_id", "removed"))
 
 
 def purge_vault_points(spark: SparkSession, folder: str, vault: str = PURGED_VAULT) -> DataFrame:
-    """Recovery points of the named vault flagged for removal."""
+    """Write the removed and the kept recovery points of the named vault; return both, flagged."""
     points = load_table(spark, folder, "recovery_points")
-    return points.select("point_id", "vault", (F.col("vault") == F.lit(vault)).alias("removed"))
+    flagged = points.withColumn("removed", F.col("vault").eqNullSafe(F.lit(vault)))
+    return (sinks.write_flagged(flagged, fresh_path(spark, "purged-points"), "removed")
+            .select("point_id", "vault", "removed"))
 
 
 # --- The same results in SQL (checked in DuckDB by the tests) ---
@@ -430,7 +435,7 @@ PURGE_PLAN_SELECTIONS_SQL = (
     "AS removed FROM plan_selections"
 )
 
-PURGE_VAULT_POINTS_SQL = "SELECT point_id, vault, vault = 'cold-archive' AS removed FROM recovery_points"
+PURGE_VAULT_POINTS_SQL = "SELECT point_id, vault, vault IS NOT DISTINCT FROM 'cold-archive' AS removed FROM recovery_points"
 
 BACKUP_GAP_STREAKS_SQL = (
     "WITH d AS (" + VERIFY_DAILY_SQL + "), f AS (SELECT resource_id, run_date, run_date - CAST(row_number() OVER "

@@ -25,7 +25,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
+    "enforceSchema": "false",
 }
 
 
@@ -46,16 +46,15 @@ def source_path(folder: str) -> F.Column:
     prefix = _folder_prefix(folder)
     path = F.col("_metadata.file_path")
     pos = F.locate(prefix, path)
-    return F.when(pos > 0, F.expr(
-        f"substring(_metadata.file_path, locate('{prefix}', _metadata.file_path) + {len(prefix)})")).otherwise(path)
+    return F.when(pos > 0, F.substring(path, pos + len(prefix), F.length(path))).otherwise(path)
 
 
 def read_raw_csv(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Scan every headed CSV file under ``folder`` as text, with its source file.
 
-    The schema is declared, so a header is matched by position only after
-    the caller has chosen the right column list for the feed. Empty fields
-    read as null.
+    Files are read whatever their suffix. A file whose header differs from
+    ``columns`` fails the read instead of landing in the wrong columns. Empty
+    fields read as null.
     """
     cols = columns or ORDER_FILE_COLUMNS
     df = spark.read.options(**CSV_OPTIONS).schema(text_schema(cols)).csv(folder)
@@ -63,19 +62,17 @@ def read_raw_csv(spark: SparkSession, folder: str, columns: list[str] | None = N
                      source_path(folder).alias("source_file"))
 
 
-def crawl(spark: SparkSession, folder: str, database: str, table: str, location_options: dict | None = None,
-          sampling_ratio: float = 1.0) -> DataFrame:
+def crawl(spark: SparkSession, folder: str, database: str, table: str, location_options: dict | None = None) -> DataFrame:
     """Infer column types of the files under ``folder`` and register them as a table.
 
     Returns the inferred schema as rows (position, column_name, data_type).
-    Inference reads the data, so it belongs to the crawl, not the load; on a
-    large landing folder a ``sampling_ratio`` below 1 reads a fraction of it.
+    Inference reads all the data, so it belongs to the crawl, not the load.
     """
-    opts = dict(CSV_OPTIONS, inferSchema="true", samplingRatio=str(sampling_ratio), **(location_options or {}))
+    opts = dict(CSV_OPTIONS, inferSchema="true", **(location_options or {}))
     inferred = spark.read.options(**opts).csv(folder).schema
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields)
-    options = ", ".join(f"'{k}' '{v}'" for k, v in opts.items() if k not in ("inferSchema", "samplingRatio"))
+    options = ", ".join(f"'{k}' '{v}'" for k, v in opts.items() if k != "inferSchema")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING csv "
               f"OPTIONS ({options}) LOCATION '{folder}'")
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(inferred.fields)]

@@ -38,24 +38,23 @@ def overwrite_partitions(df: DataFrame, path: str, by: str = "order_date") -> No
 
 
 def write_counted(df: DataFrame, path: str, by: str = "order_date", replace_all: bool = True) -> int:
-    """Write as above and return the number of rows loaded.
+    """Write as above and return the number of input rows, from a scan pruned to no columns.
 
-    After a full replacement the written dataset is exactly this load, so
-    its rows are counted from the Parquet files (footers, no column data),
-    which also confirms what landed. A partition replacement keeps other
-    partitions, so the load itself is counted (a scan pruned to no columns).
     ``Dataset.observe`` would count during the write, but in Spark 4.1 it
     leaves the session unable to serialize later closures (ML models among
     them), so it is not used.
     """
-    if replace_all:
-        write_partitioned(df, path, by)
-        return df.sparkSession.read.parquet(path).count()
     rows = df.count()
-    overwrite_partitions(df, path, by)
+    (write_partitioned if replace_all else overwrite_partitions)(df, path, by)
     return rows
 
 
+def write_flagged(df: DataFrame, path: str, flag: str) -> DataFrame:
+    """Write the rows as two sets, ``<flag>=true`` and ``<flag>=false``, and read both back."""
+    df.write.partitionBy(flag).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read partitioned Parquet with a declared schema (partition column as declared)."""
     return spark.read.schema(schema).parquet(path)
@@ -76,11 +75,6 @@ def create_external_table(spark: SparkSession, database: str, table: str, column
     return name
 
 
-def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a registered table by name; partition filters prune at planning time."""
-    return spark.table(table)
-
-
 def discover_partitions(spark: SparkSession, table: str) -> None:
     """Register partitions written since the last discovery and drop those whose files are gone."""
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")

@@ -16,23 +16,3 @@ def table_path(folder: str, name: str) -> str:
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named Parquet table from a folder."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def load_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, folder, n) for n in names]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than cores.
-
-    A single large file with one row group is read by one task, which would
-    leave the row-local parsing that follows on one core. Inputs that
-    already have enough partitions (many files, as at scale) are returned
-    unchanged, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (e.g. remote clients) keep the plan as is
-        return df
-    return df.repartition(cores) if partitions < cores else df

@@ -100,6 +100,12 @@ def test_changes_match_sequential_replay(spark, request, folder_fixture, duck_fi
     assert _as_table(got) == _norm_table(_sequential(con, from_tasks, ops))
 
 
+@pytest.mark.parametrize("name", ["insert_tasks", "patch_tasks", "delete_tasks", "apply_task_changes", "clean_edits"])
+def test_each_body_is_parsed_once(spark, sf01, name):
+    plan = getattr(plans, name)(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_changes_do_not_depend_on_batching(spark, sf01):
     from keelson.operators import changes, requests
     from keelson.sources.tables import load_table
