@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from itertools import chain
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from keelson.llm.batches import map_texts
 from keelson.sources.tables import load_table
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHE = 150_000  # words of each of the two generations kept
+CACHE = 300_000  # words of each of the two generations kept
 _coders: dict[str, "Automaton"] = {}
 
 
@@ -24,6 +25,23 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class WordCache(dict):
+    """Encodings of the words met lately: at most two generations of CACHE words, found by indexing."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.older.get(word) or self.encode(word)
+        if len(word) < 40:
+            if len(self) > CACHE:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Automaton:
     """Accepts exactly one token sequence per byte string: its encoding.
 
@@ -41,7 +59,12 @@ class Automaton:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.labels |= {i: t.encode() for t, i in self.special.items()}
         self.ids = {self.labels[i]: i for i in vocab.values()}
-        self.longest = max(map(len, self.ids))
+        self.sizes: dict[bytes, list[int]] = {}  # of the tokens that start with four given bytes, longest first
+        for size in sorted(set(map(len, self.ids)), reverse=True):
+            for start in {t[:4] for t in self.ids if len(t) == size > 3}:
+                self.sizes.setdefault(start, []).append(size)
+        for sizes in self.sizes.values():
+            sizes += 3, 2, 1
         self.cut: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
         for step, pair in enumerate(model["model"]["merges"]):
@@ -49,8 +72,7 @@ class Automaton:
             self.cut[vocab[u], vocab[v]] = step
             self.made[vocab[u + v]] = (vocab[u], vocab[v], step)
         self.table: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known = WordCache(self.encode_word)
         self.breaks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def arc(self, last: int, token: int) -> bool:
@@ -72,25 +94,30 @@ class Automaton:
             self.table[last, token] = found
         return found
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> tuple[int, ...]:
         """Follow the one accepted path: longest arcs first, stepping back where none may follow.
 
         Only one path reaches a position, so a position left once is never tried again.
         """
-        data = word.encode()
+        data, ids, table, short = word.encode(), self.ids, self.table, (3, 2, 1)
         path, dead, at, end = [], set(), 0, len(data)
         while at < len(data):
-            for stop in range(min(end, at + self.longest), at, -1):
-                token = self.ids.get(data[at:stop])
-                if token is not None and stop not in dead and (not path or self.arc(path[-1], token)):
-                    path.append(token)
-                    at, end = stop, len(data)
-                    break
+            for size in self.sizes.get(data[at:at + 4], short):
+                stop = at + size
+                if stop <= end and stop not in dead:
+                    token = ids.get(data[at:stop])
+                    if token is None:
+                        continue
+                    follows = not path or table.get((path[-1], token))
+                    if follows or follows is None and self.arc(path[-1], token):
+                        path.append(token)
+                        at, end = stop, len(data)
+                        break
             else:
                 dead.add(at)
                 end = at - 1
                 at -= len(self.labels[path.pop()])
-        return path
+        return tuple(path)
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
@@ -98,26 +125,19 @@ class Automaton:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            for word in SPLIT.findall(part):
-                ids = self.known.get(word)
-                if ids is None:
-                    ids = self.older.get(word) or self.encode_word(word)
-                    if len(word) < 40:
-                        if len(self.known) > CACHE:
-                            self.older, self.known = self.known, {}
-                        self.known[word] = ids
-                out += ids
+            out += chain.from_iterable(map(self.known.__getitem__, SPLIT.findall(part)))
         return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def coder(spec: str) -> Automaton:
-    """The automaton of a vocabulary file's text, built once per Python worker."""
-    if spec not in _coders:
-        _coders[spec] = Automaton(spec)
-    return _coders[spec]
+def coder(held) -> Automaton:
+    """The automaton of a broadcast vocabulary file, built once per Python worker."""
+    digest, spec = held.value
+    if digest not in _coders:
+        _coders[digest] = Automaton(spec)
+    return _coders[digest]
 
 
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -125,17 +145,19 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     held = shared_spec(docs, vocabulary)
 
     def code(text: bytes):
-        ids = coder(held.value).encode(text.decode())
-        return ids, coder(held.value).decode(ids)
+        automaton = coder(held)
+        ids = automaton.encode(text.decode())
+        return ids, automaton.decode(ids)
 
     return map_texts(docs, code, "ids array<int>, decoded string")
 
 
 def shared_spec(docs: DataFrame, vocabulary: str | None):
-    """The vocabulary file, of fixed size, read once and sent to the executors."""
+    """The vocabulary file, of fixed size, and its digest, read once and sent to the executors."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        return docs.sparkSession.sparkContext.broadcast(file.read())
+        spec = file.read()
+    return docs.sparkSession.sparkContext.broadcast((hashlib.sha256(spec.encode()).hexdigest(), spec))
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -143,7 +165,7 @@ def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     held = shared_spec(docs, vocabulary)
 
     def digest(text: bytes):
-        automaton = coder(held.value)
+        automaton = coder(held)
         ids = automaton.encode(text.decode())
         return (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                 hashlib.sha256(automaton.decode(ids).encode()).hexdigest())
