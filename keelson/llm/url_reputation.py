@@ -10,7 +10,8 @@ from keelson.sources.tables import load_table
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 STRENGTH = 4.0
-MAX_BAD = 0.7
+# Blocking a good page costs as much as letting a bad one through, so the likelier outcome decides.
+MAX_BAD = 0.5
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -37,7 +38,8 @@ def judge(pages: DataFrame, rules=RULES, strength: float = STRENGTH, max_bad: fl
     The blocked share of all labelled pages is the prior of a suffix, the
     suffix's posterior mean that of a registered domain, and the domain's that
     of a host. A page is blocked when its host's posterior mean less one
-    standard deviation exceeds max_bad. Without labels every page is allowed.
+    standard deviation exceeds max_bad: by default, when it is clearly likelier
+    bad than good. Without labels every page is allowed.
     """
     host, path = split_url(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("hit", rule_for(F.col("host"), F.col("path"), rules))

@@ -116,6 +116,15 @@ def test_url_rules(spark):
         ("", "", None), ("", "", None), ("b.com", "/en", None)]
 
 
+def test_undecided_pages_of_a_mostly_blocked_host_are_blocked(spark):
+    # Made-up pages: a quarter of all decided ones are blocked, but 15 of 22 on one host.
+    urls = (["http://bad.a.com/de/"] * 15 + ["http://bad.a.com/fr/"] * 7 + ["http://good.b.com/fr/"] * 38
+            + ["http://bad.a.com/x", "http://good.b.com/x", "http://new.c.com/x"])
+    got = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert {r.host: r.verdict for r in got.where("rule is null").collect()} == {
+        "bad.a.com": "block", "good.b.com": "allow", "new.c.com": "allow"}
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for df in (exact_dedup.exact_groups(none), simhash.near_groups(none), mixing.mix_counts(none), bpe.encode_texts(none),
