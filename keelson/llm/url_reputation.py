@@ -13,6 +13,20 @@ STRENGTH = 4.0
 # Blocking a good page costs as much as letting a bad one through, so the likelier outcome decides.
 MAX_BAD = 0.5
 
+# Common public suffixes of two labels: second-level labels per country.
+SUFFIXES = tuple(f"{label}.{country}" for country, labels in {
+    "ar": "com edu gob gov net org", "at": "ac co gv or", "au": "asn com edu gov id net org", "bd": "com edu gov net org",
+    "br": "com edu gov net org", "cn": "ac com edu gov net org", "co": "com edu gov net org", "cy": "ac com gov net org",
+    "eg": "com edu gov net org", "gr": "com edu gov net org", "hk": "com edu gov idv net org", "hu": "co org",
+    "id": "ac co go or sch web", "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net org res",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or", "kr": "ac co go ne or pe re", "mx": "com edu gob net org",
+    "my": "com edu gov net org", "ng": "com edu gov net org", "nz": "ac co geek gen govt iwi maori net org school",
+    "pe": "com edu gob net org", "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov net org",
+    "pt": "com edu gov org", "sa": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go in net or",
+    "tr": "com edu gov net org", "tw": "com edu gov idv net org", "ua": "com edu gov net org",
+    "uk": "ac co gov ltd me net nhs org plc police", "uy": "com edu gub net org", "ve": "com edu gob net org",
+    "vn": "com edu gov net org", "za": "ac co gov net org web"}.items() for label in labels.split())
+
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path; both empty for null and for text without `://`."""
@@ -23,6 +37,14 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return host, path
 
 
+def split_host(host: Column) -> tuple[Column, Column]:
+    """Registered domain (the public suffix and one label more) and public suffix."""
+    last = F.substring_index(host, ".", -2)
+    long = last.isin(*SUFFIXES)
+    return (F.when(long, F.substring_index(host, ".", -3)).otherwise(last),
+            F.when(long, last).otherwise(F.substring_index(host, ".", -1)))
+
+
 def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     """The longest rule whose host is the URL's or a parent of it and whose path starts the URL's."""
     out = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -43,8 +65,8 @@ def judge(pages: DataFrame, rules=RULES, strength: float = STRENGTH, max_bad: fl
     """
     host, path = split_url(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("hit", rule_for(F.col("host"), F.col("path"), rules))
-    names = F.split("host", r"\.")
-    rows = rows.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.element_at(names, -1))
+    domain, suffix = split_host(F.col("host"))
+    rows = rows.withColumn("domain", domain).withColumn("suffix", suffix)
     hosts = rows.groupBy("suffix", "domain", "host").agg(F.count("hit").alias("n"), F.count_if(F.col("hit.verdict") == "block").alias("bad"))
     total = hosts.agg((F.sum("bad") / F.nullif(F.sum("n"), F.lit(0))).alias("share")).first()["share"] or 0.0
     mean = lambda prior: (F.col("bad") + strength * prior) / (F.col("n") + strength)

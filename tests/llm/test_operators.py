@@ -125,6 +125,18 @@ def test_undecided_pages_of_a_mostly_blocked_host_are_blocked(spark):
         "bad.a.com": "block", "good.b.com": "allow", "new.c.com": "allow"}
 
 
+def test_sites_under_a_long_public_suffix_have_their_own_reputation(spark):
+    # Made-up pages: one site's are blocked, another's allowed; m.a.co.uk and c.co.uk have no decided page.
+    rules = (("a.co.uk", "/de/", "block"), ("b.co.uk", "/fr/", "allow"))
+    urls = ["http://www.a.co.uk/de/"] * 20 + ["http://b.co.uk/fr/"] * 20 + ["http://m.a.co.uk/", "http://c.co.uk/"]
+    got = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    share = {r.host: r.bad_share for r in got.collect()}
+    assert share["m.a.co.uk"] > 0.9 and share["c.co.uk"] == pytest.approx(0.5)
+    hosts = spark.createDataFrame([("x.a.co.uk",), ("co.uk",), ("a.example.com",), ("com",), ("",)], "host string")
+    assert [tuple(r) for r in hosts.select(*url_reputation.split_host(F.col("host"))).collect()] == [
+        ("a.co.uk", "co.uk"), ("co.uk", "co.uk"), ("example.com", "com"), ("com", "com"), ("", "")]
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     for df in (exact_dedup.exact_groups(none), simhash.near_groups(none), mixing.mix_counts(none), bpe.encode_texts(none),
