@@ -108,6 +108,23 @@ def test_models_licences_and_personal_data(docs, labels):
     assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (1, 0, 0, 1) and row.spans.startswith("email:9:27,phone:")
 
 
+def test_licence_texts_and_notices_anywhere_in_a_text(spark):
+    # Made-up documents around real licence texts and notices.
+    texts = dict(licenses.full_texts())
+    cases = [(f"Copyright 2020 A. Person\n\n{text}\n\nsome other words", {name}) for name, text in texts.items()]
+    cases += [
+        ("Released under the MIT License. See LICENSE for details.", {"MIT"}),
+        ("code\n# Licensed under the\n# Apache License,\n# Version 2.0.\nmore", {"Apache-2.0"}),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", {"LGPL-3.0"}),
+        ("This work is licensed under the GNU Affero General Public License, version 3.", {"AGPL-3.0"}),
+        ("Code is under the MIT License, prose is licensed under CC BY-SA 4.0.", {"MIT", "CC-BY-SA-4.0"}),
+        (" ".join(texts["MIT"].split()[:120]), {"MIT"}), ("the general public is under the impression of work", set())]
+    found = {i: set() for i in range(len(cases))}
+    for r in licenses.scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_url_rules(spark):
     urls = ["https://A.example.org/es/1?q", "http://x.org", "http://b.com/de/", "no url", None, "http://b.com/en"]
     got = url_reputation.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
