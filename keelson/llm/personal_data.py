@@ -29,6 +29,7 @@ TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[\W_]")
 LONGEST = 16
 SAMPLE = 3000
 REGIONS = 400
+REGION_LENGTH = 79
 
 
 def luhn(digits: str) -> bool:
@@ -124,9 +125,18 @@ def regions(text: str) -> list[tuple[int, str]]:
     return [(m.start(), m[0]) for m in REGION.finditer(text)] if re.search("[0-9@]", text) else []
 
 
-def train(texts: list[str]) -> SpanField:
+def sample_regions(docs: DataFrame, sample: int, most: int, longest: int) -> list[str]:
+    """At most `most` different regions of up to `longest` characters from `sample` documents, both picked by hash."""
+    ids = (docs.where(F.col("text").rlike("[0-9@]")).select(F.col("doc_id").alias("_id"))
+           .orderBy(F.xxhash64("_id"), "_id").limit(sample))
+    picked = docs.join(F.broadcast(ids), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    short = lambda data: (list({r for _, r in regions(data.decode()) if len(r) <= longest}),)
+    found = map_texts(picked, short, "regions array<string>").select(F.explode("regions").alias("region")).distinct()
+    return [r.region for r in found.orderBy(F.xxhash64("region"), "region").limit(most).collect()]
+
+
+def train(found: list[str]) -> SpanField:
     field = SpanField()
-    found = list(dict.fromkeys(r for t in texts for _, r in regions(t) if len(r) < 80))[:REGIONS]
     for turn in range(4):
         for region in found:
             spans = [s for s in base_spans(region)]
@@ -139,17 +149,15 @@ def written(spans) -> str:
     return ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
 
 
-def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def find_personal_data(docs: DataFrame, sample: int = SAMPLE, most: int = REGIONS, longest: int = REGION_LENGTH) -> DataFrame:
     """doc_id, base spans per kind, their digest, and all spans as kind:start:end in code points.
 
-    The field learns from regions of at most `sample` documents that hold a
-    digit or an at sign, picked by a hash of doc_id; it reads every document.
+    The field learns from at most `most` different regions (runs of words with
+    a digit or an at sign) of up to `longest` characters, out of `sample`
+    documents; it reads every document. More regions take longer to learn from.
     Null text counts as empty and gives no spans.
     """
-    lines = F.array_join(F.regexp_extract_all("text", F.lit(r"([^\n]{0,80}[0-9@][^\n]{0,80})"), F.lit(1)), "\n")
-    picked = docs.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = [r[0] for r in picked.select(F.substring(lines, 1, 2000)).collect()]
-    field = docs.sparkSession.sparkContext.broadcast(dict(train(texts).weights))
+    field = docs.sparkSession.sparkContext.broadcast(dict(train(sample_regions(docs, sample, most, longest)).weights))
 
     def find(data: bytes):
         text = data.decode()

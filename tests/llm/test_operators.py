@@ -108,6 +108,14 @@ def test_models_licences_and_personal_data(docs, labels):
     assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (1, 0, 0, 1) and row.spans.startswith("email:9:27,phone:")
 
 
+def test_personal_data_is_learnt_from_whole_texts(spark):
+    # Made-up addresses: 600 in one text of more than 2,000 characters.
+    mails = [f"user{i}@example.com" for i in range(600)]
+    docs = spark.createDataFrame([(1, " and ".join(mails)), (2, "no digits"), (None, "call 5")], "doc_id long, text string")
+    assert set(personal_data.sample_regions(docs, 10, 1000, 79)) == {*mails, "5"}
+    assert len(personal_data.sample_regions(docs, 10, 500, 79)) == 500
+
+
 def test_licence_texts_and_notices_anywhere_in_a_text(spark):
     # Made-up documents around real licence texts and notices.
     texts = dict(licenses.full_texts())
