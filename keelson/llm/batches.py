@@ -12,6 +12,11 @@ CHUNK = 512  # rows whose results are held at a time
 
 def map_texts(docs: DataFrame, fn, schema: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Kept columns plus the tuple fn(text bytes) per row; null text is empty."""
+    return map_text_lists(docs, lambda texts: [fn(t) for t in texts], schema, keep)
+
+
+def map_text_lists(docs: DataFrame, fn, schema: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """As map_texts, for functions that turn a list of texts into a list of tuples at once."""
     fields = StructType.fromDDL(schema)
     names, types = fields.names, [to_arrow_type(f.dataType) for f in fields]
 
@@ -19,7 +24,7 @@ def map_texts(docs: DataFrame, fn, schema: str, keep: tuple[str, ...] = ("doc_id
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK):
                 part = batch.slice(at, CHUNK)
-                found = [fn(t) for t in part.column("_text").to_pylist()]
+                found = fn(part.column("_text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + [pa.array(x, t) for x, t in zip(zip(*found), types)], names=[*keep, *names])
 
