@@ -39,3 +39,9 @@ def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
     """The newest complete version strictly below ``version``."""
     earlier = [v for v in complete_versions(spark, root) if v < version]
     return earlier[-1] if earlier else None
+
+
+def delete_own(spark: SparkSession, root: str) -> None:
+    """Delete a folder that the calling run has made itself."""
+    path, fs = _fs(spark, root)
+    fs.delete(path, True)

@@ -118,7 +118,9 @@ def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             elif rec.kind != "clock" and not emitted:
                 observations.append([rec.job_id, int(rec.event_us), int(rec.seq), rec.state])
     watermark = state.getCurrentWatermarkMs()
-    wake = max(watermark, 0) + UNREGISTERED_DAYS * 86_400_000
+    # Before the first watermark, only the observations tell the time.
+    newest = max((o[1] // 1000 for o in observations), default=0)
+    wake = max(watermark, newest, 0) + UNREGISTERED_DAYS * 86_400_000
     if job_ids is not None and not emitted:
         # A late observation can still change a decision until the watermark passes it.
         observations = [o for o in observations if o[1] <= deadline_us]

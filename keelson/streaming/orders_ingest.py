@@ -1,9 +1,10 @@
-"""Continuous order load: type CSV uploads as they land and append them to the table.
+"""Continuous order load: type CSV uploads as they land and add them to the table.
 
-The file source tracks which files it has processed in the checkpoint and
-the Parquet file sink commits each batch's files in its own log, so every
-upload is loaded exactly once across stops and restarts. The schema is
-declared (all text); nothing is inferred from arriving data.
+The stream carries only the paths of new uploads; its checkpoint tracks which
+ones are done. Each micro-batch reads its files by their own headers, so a
+changed feed keeps loading. It writes them under its batch number and then the
+order date. A batch repeated after a failure replaces its own partitions, so
+every upload is loaded exactly once across stops and restarts.
 """
 
 from __future__ import annotations
@@ -15,22 +16,36 @@ from pyspark.sql.streaming import StreamingQuery
 from keelson.operators import orders
 from keelson.sources import files
 
+UPLOAD_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-def order_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw order lines of the CSV files arriving under ``folder``, all text, with their source file."""
-    reader = spark.readStream.options(**files.CSV_OPTIONS).schema(files.text_schema(files.ORDER_FILE_COLUMNS))
+
+def upload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Paths of the files arriving under ``folder``; their content is not read."""
+    reader = spark.readStream.format("binaryFile").schema(UPLOAD_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(folder)
-    return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in files.ORDER_FILE_COLUMNS],
-                     files.source_path(folder).alias("source_file"))
+    return reader.load(folder).select("path")
+
+
+def load_uploads(spark: SparkSession, folder: str, paths: list[str], out_path: str, batch: int, columns: list[str] | None = None) -> None:
+    """Type the lines of some uploads and write them as one batch, large dates split over tasks."""
+    typed = orders.type_orders(files.read_raw_csv(spark, folder, columns, paths)).withColumn("batch", F.lit(batch))
+    (typed.hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch", "order_date").parquet(out_path))
+
+
+def start_order_ingest(spark: SparkSession, folder: str, out_path: str, checkpoint: str, available_now: bool = True,
+                       columns: list[str] | None = None) -> StreamingQuery:
+    """Load arriving uploads into the table partitioned by batch and order date.
 
+    ``columns`` are those to take from the files, by default the original
+    feed's; a column that a file lacks is null for its lines.
+    """
+    def load(uploads: DataFrame, batch: int) -> None:
+        paths = [r.path for r in uploads.collect()]
+        if paths:
+            load_uploads(uploads.sparkSession, folder, paths, out_path, batch, columns)
 
-def start_order_ingest(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Type arriving lines and append them to the date-partitioned Parquet table."""
-    typed = orders.type_orders(order_file_stream(spark, folder))
-    writer = (typed.writeStream.outputMode("append").format("parquet").partitionBy("order_date")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+    writer = upload_stream(spark, folder).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
