@@ -15,10 +15,11 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.ranking import balanced_row_number
+from keelson.session import fresh_path
 
 KEY = ["user_id", "task_id"]
 TASK_COLUMNS = ["user_id", "task_id", "description", "completed", "created_at", "updated_at"]
@@ -46,6 +47,7 @@ def change_log(classified: DataFrame, operations: tuple[str, ...] = ("create", "
         (is_create | (is_update & F.col("completed").isNotNull()) | ~is_update).alias("has_completed"),
         F.when(is_create, F.col("ts")).alias("created_at"),
         F.when(is_create | is_update, F.col("ts")).alias("updated_at"),
+        F.col("ts").alias("changed_at"),
     )
 
 
@@ -54,7 +56,7 @@ def snapshot_rows(tasks: DataFrame) -> DataFrame:
     return tasks.select(
         "user_id", "task_id", F.lit(SNAPSHOT_ORDER).cast("long").alias("ord"), F.lit("base").alias("kind"),
         "description", F.lit(True).alias("has_description"), "completed", F.lit(True).alias("has_completed"),
-        "created_at", "updated_at")
+        "created_at", "updated_at", F.col("updated_at").alias("changed_at"))
 
 
 def field_versions(rows: DataFrame) -> DataFrame:
@@ -110,6 +112,54 @@ def apply_changes(tasks: DataFrame | None, changes: DataFrame) -> DataFrame:
     return current_rows(fold_versions(field_versions(rows)))
 
 
+def task_versions(tasks: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Every version each task has had: one row per snapshot row, create or update, with the time it held.
+
+    A version has the last value that any change so far supplied for each
+    field; snapshot rows, creates and deletes supply all fields, so each begins
+    the fold anew. A delete makes no version but ends the one before it. A
+    change repeated in the log (same key and order) counts once.
+
+    Changes are cut into slices by key and order, so that a key with very many
+    changes is folded by many tasks. Only keys that cross from one slice into
+    the next, at most one for each cut, need what the earlier slices came to.
+    """
+    rows = (changes if tasks is None else snapshot_rows(tasks).unionByName(changes)).dropDuplicates([*KEY, "ord"])
+    spark = rows.sparkSession
+    supplied = {"description": F.col("has_description"), "completed": F.col("has_completed"),
+                "created_at": F.col("kind").isin("base", "create", "delete")}
+    path = fresh_path(spark, "task-changes")
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Written once: a second evaluation could cut the slices elsewhere.
+    rows.repartitionByRange(n, *KEY, "ord").select(
+        *KEY, "ord", "kind", "changed_at", F.spark_partition_id().alias("slice"), (F.col("kind") != "delete").cast("int").alias("makes"),
+        *(F.when(supplies, F.struct(F.col("ord"), F.col(c).alias("v"))).alias(c) for c, supplies in supplied.items())).write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    here = Window.partitionBy("slice", *KEY).orderBy("ord")
+    so_far = here.rowsBetween(Window.unboundedPreceding, 0)
+    folded = rows.select("slice", *KEY, "ord", "kind", "changed_at", F.sum("makes").over(so_far).alias("made"),
+                         F.lead("changed_at").over(here).alias("next"), *(F.last(c, True).over(so_far).alias(c) for c in supplied))
+    slices = Window.partitionBy(*KEY).orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy("slice", *KEY).agg(F.sum("makes").alias("makes"), F.min(F.struct("ord", "changed_at")).alias("first"),
+                                           *(F.max(c).alias(c) for c in supplied))
+    carried = (ends.select(F.col("slice").alias("slice_"), *(F.col(k).alias(f"{k}_") for k in KEY), F.count("*").over(Window.partitionBy(*KEY)).alias("slices"),
+                           F.sum("makes").over(earlier).alias("made_"), F.lead("first.changed_at").over(slices).alias("next_"),
+                           *(F.last(c, True).over(earlier).alias(f"{c}_") for c in supplied)).where("slices > 1"))
+    same = (F.col("slice") == F.col("slice_")) & F.col("user_id").eqNullSafe(F.col("user_id_")) & F.col("task_id").eqNullSafe(F.col("task_id_"))
+    return folded.join(carried, same, "left").where("kind != 'delete'").select(
+        *KEY, (F.col("made") + F.coalesce("made_", F.lit(0))).cast("int").alias("version"),
+        F.when(F.col("kind") != "base", F.col("ord")).alias("seq"), *(F.coalesce(c, f"{c}_")["v"].alias(c) for c in supplied),
+        F.col("changed_at").alias("valid_from"), F.coalesce("next", "next_").alias("valid_to"))
+
+
+def versions_at(versions: DataFrame, moment: F.Column) -> DataFrame:
+    """The task table as it was at a moment: the versions that held then."""
+    held = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return versions.where(held).select(*KEY, "description", "completed", "created_at", F.col("valid_from").alias("updated_at"))
+
+
 def insert_tasks(tasks: DataFrame, classified: DataFrame) -> DataFrame:
     """Apply accepted creates: new keys are added, an existing key is replaced whole."""
     return apply_changes(tasks, change_log(classified, ("create",)))

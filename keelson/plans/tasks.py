@@ -91,6 +91,11 @@ def apply_task_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.apply_changes(_tasks(spark, folder), changes.change_log(_classified(spark, folder)))
 
 
+def task_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version each task has had, with the time it held."""
+    return changes.task_versions(_tasks(spark, folder), changes.change_log(_classified(spark, folder)))
+
+
 def rebuild_tasks_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """The task table rebuilt from the request log alone."""
     return changes.apply_changes(None, changes.change_log(_classified(spark, folder)))

@@ -156,3 +156,74 @@ def test_approx_active_users_within_bound(spark, sf01, duck01):
     for d, (n, users) in exact.items():
         assert got[d][0] == n
         assert abs(got[d][1] - users) <= 0.05 * users
+
+
+def _replayed_versions(con) -> list[tuple]:
+    """Versions from applying accepted changes one at a time."""
+    versions, open_ = [], {}
+    log = [(None, "base", u, t, d, c, made, at) for u, t, d, c, made, at in con.execute(
+        "SELECT DISTINCT user_id, task_id, description, completed, created_at, updated_at FROM tasks").fetchall()]
+    log += [(seq, op, user, req if op == "create" else task, desc, done, ts, ts) for seq, op, user, task, req, desc, done, ts in con.execute(
+        "SELECT seq, operation, user_id, task_id, request_id, description, completed, ts FROM (" + plans.CLASSIFY_REQUESTS_SQL
+        + ") WHERE operation IN ('create', 'update', 'delete') ORDER BY seq").fetchall()]
+    counts = {}
+    for seq, op, user, task, desc, done, made, at in log:
+        key = (user, task)
+        old = open_.pop(key, None)
+        if old:
+            old[-1] = at
+        if op == "delete":
+            continue
+        if op == "update":
+            before = old[4:7] if old else [None] * 3
+            values = [before[0] if desc is None else desc, before[1] if done is None else done, before[2]]
+        else:
+            values = [desc, False if op == "create" else done, made]
+        counts[key] = counts.get(key, 0) + 1
+        open_[key] = [user, task, counts[key], seq, *values, at, None]
+        versions.append(open_[key])
+    return versions
+
+
+@pytest.mark.parametrize("folder_fixture,duck_fixture", [("sf01", "duck01"), ("odd", "duck_odd")])
+def test_history_matches_sequential_replay(spark, request, folder_fixture, duck_fixture):
+    from frames import _norm, spark_rows
+    folder = request.getfixturevalue(folder_fixture)
+    got = spark_rows(plans.task_history(spark, folder))[1]
+    assert sorted(got, key=str) == sorted((tuple(_norm(v, 6) for v in r) for r in _replayed_versions(request.getfixturevalue(duck_fixture))), key=str)
+
+
+def test_one_task_with_most_changes(spark):
+    # Made-up changes: one task is updated 3,000 times, deleted every 500th time, beside some quiet tasks.
+    from pyspark.sql import functions as F
+    from keelson.operators import changes
+    ids = spark.range(3000).withColumn("hot", F.col("id") % 10 != 9)
+    kind = F.when(F.col("id") % 500 == 300, "delete").otherwise("update")
+    named = F.col("kind") == "delete"
+    log = ids.select(F.lit("u").alias("user_id"), F.when(F.col("hot"), "t").otherwise(F.col("id").cast("string")).alias("task_id"), F.col("id").alias("ord"),
+                     kind.alias("kind")).select("*", F.when(~named & (F.col("ord") % 7 == 0), F.col("ord").cast("string")).alias("description"))
+    log = log.select("*", (named | F.col("description").isNotNull()).alias("has_description"), F.lit(None).cast("boolean").alias("completed"), named.alias("has_completed"),
+                     F.lit(None).cast("timestamp").alias("created_at"), F.timestamp_seconds("ord").alias("updated_at"), F.timestamp_seconds("ord").alias("changed_at"))
+    rows = changes.task_versions(None, log).where("task_id = 't'").orderBy("version").collect()
+    text, version = None, 0
+    hot = [i for i in range(3000) if i % 10 != 9]
+    for i, later in zip(hot, [*hot[1:], None]):
+        if i % 500 == 300:
+            text = None
+            continue
+        text = str(i) if i % 7 == 0 else text
+        row, version = rows[version], version + 1
+        assert (row.version, row.seq, row.description) == (version, i, text)
+        assert row.valid_to is None if later is None else row.valid_to.timestamp() == later
+    assert len(rows) == version
+
+
+def test_the_open_versions_are_the_snapshot(spark, sf01):
+    from pyspark.sql import functions as F
+    from keelson.operators import changes
+    from keelson.session import fresh_path
+    path = fresh_path(spark, "history")
+    plans.task_history(spark, sf01).write.parquet(path)
+    history, snapshot = spark.read.parquet(path), _as_table(plans.apply_task_changes(spark, sf01))
+    assert _as_table(history.where("valid_to IS NULL").withColumnRenamed("valid_from", "updated_at")) == snapshot
+    assert _as_table(changes.versions_at(history, F.lit("2030-01-01").cast("timestamp"))) == snapshot
