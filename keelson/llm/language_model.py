@@ -1,16 +1,22 @@
-"""Log-probabilities of texts under a smoothed word bigram model of the corpus.
+"""Log-probabilities of texts under a smoothed n-gram model of the corpus.
 
-The model is a backoff automaton: each word is a state with one weighted arc
-per word seen after it, and a failure arc to the root, whose arcs hold the
-single words. No task holds all of it. Documents are dealt into batches, each
-batch asks for the arcs that its texts use, and the arcs' counts are summed in
-buckets by state. The arcs of frequent states are spread over all buckets.
+The model is a weighted backoff automaton. Each sequence of up to n - 1 words
+seen in the corpus is a state. An arc leads from a state to the next word's
+state and weighs the smoothed log-probability of that word. For words without
+an arc, a failure arc leads to the state of one word less and weighs what is
+left for unseen words. A text is scored in one pass that carries the state.
+
+No task holds the whole automaton. Documents are dealt into batches, and each
+batch asks for the arcs that its texts may use. The arcs' counts are summed in
+buckets by state; those of frequent single words are spread over all buckets.
+Each batch then builds the part of the automaton that it needs.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,112 +26,203 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
+ORDER = 2        # words in the longest n-grams
 FREQUENT = 1000  # a state with this part of all tokens, in some batch, has its arcs spread
 DISCOUNT = 0.75
 ROOT = np.uint64(0)
 END = b""
+BLOBS = "batch long, bucket long, states binary, runs binary, arcs binary, counts binary"
+SUMS = "batch long, bucket long, total binary, seen binary, kinds binary"
+
+
+class Grams(NamedTuple):
+    """The n-grams of a batch, shorter ones first; a text starts after an end."""
+    lengths: np.ndarray  # tokens of each text
+    word: np.ndarray     # each token's word, numbered from 0 (the end)
+    sizes: list[int]     # n-grams of each order
+    last: np.ndarray     # by n-gram: its last word,
+    before: np.ndarray   # the n-gram without its last word, or -1,
+    shorter: np.ndarray  # and without its first word, or -1
+    hashes: np.ndarray
+    counts: np.ndarray   # in the texts to learn from
+
+
+def mix(state: np.ndarray, to: np.ndarray) -> np.ndarray:
+    mixed = (state * np.uint64(0x9E3779B97F4A7C15)) ^ (to + (state >> np.uint64(29)))
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def arcs_of(texts: list[bytes], learn: np.ndarray, spread: np.ndarray, buckets: int) -> dict:
-    """The arcs that the texts use, by bucket, and each token's places among them."""
-    ids, order, lengths = {END: 0}, [], []
+def grams_of(texts: list[bytes], learn: np.ndarray, order: int) -> Grams:
+    ids, words, lengths = {END: 0}, [], []
     for text in texts:
-        words = [*text.lower().split(), END]
-        order += [ids.setdefault(w, len(ids)) for w in words]
-        lengths.append(len(words))
-    word = np.array(order, np.int64)
-    before = np.concatenate([[0], word[:-1]])  # a text starts in the state after an end
+        tokens = text.lower().split()
+        words.append(np.fromiter((ids.setdefault(w, len(ids)) for w in tokens), np.int32, len(tokens)))
+        lengths.append(len(tokens) + 1)
+    lengths = np.array(lengths)
+    word = np.zeros(lengths.sum(), np.int32)
+    starts = np.cumsum(lengths) - lengths
+    for at, w in zip(starts.tolist(), words):
+        word[at:at + len(w)] = w
     weight = np.repeat(learn, lengths).astype(np.float64)
+    n = len(ids)
     hashes = np.array([xxhash.xxh64_intdigest(w) | 1 for w in ids], np.uint64)
-    pair, place = np.unique(before * len(ids) + word, return_inverse=True)
-    state, to = hashes[pair // len(ids)], hashes[pair % len(ids)]
-    mixed = (state * np.uint64(0x9E3779B97F4A7C15)) ^ (to + (state >> np.uint64(29)))
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    states = np.concatenate([np.full(len(ids), ROOT), state])
-    arcs = np.concatenate([hashes, mixed])
-    counts = np.concatenate([np.bincount(word, weight, len(ids)), np.bincount(place, weight, len(pair))]).astype(np.int64)
+    parts = [(np.arange(n), np.full(n, -1), np.full(n, -1), hashes, np.bincount(word, weight, n))]
+    gram, offset, place = word, 0, np.arange(len(word)) - np.repeat(starts, lengths)
+    for k in range(2, order + 1):
+        context = np.concatenate([[0], gram[:-1]])
+        context[starts] = 0  # the end before the text
+        whole = np.flatnonzero(place >= k - 2)
+        codes, first, at = np.unique(context[whole].astype(np.int64) * n + word[whole], return_index=True, return_inverse=True)
+        state, last, shorter = codes // n + offset, codes % n, gram[whole[first]] + offset
+        parts.append((last, state, shorter, mix(parts[-1][3][codes // n], hashes[last]), np.bincount(at, weight[whole], len(codes))))
+        offset += len(parts[-2][0])
+        gram = np.zeros(len(word), np.int64)
+        gram[whole] = at
+    return Grams(lengths, word, [len(p[0]) for p in parts], *(np.concatenate(c) for c in zip(*parts)))
+
+
+def in_buckets(grams: Grams, spread: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int], np.ndarray]:
+    """The arcs' states, their order by bucket and state, the sorted buckets, where each run of one state starts, and the arcs of spread states."""
+    states = np.where(grams.before < 0, ROOT, grams.hashes[grams.before])
     far = np.isin(states, spread)
-    bucket = (np.where(far, arcs, states) >> np.uint64(8)) % np.uint64(buckets)
-    return {"states": states, "arcs": arcs, "counts": counts, "by": np.argsort(bucket, kind="stable"), "bucket": bucket,
-            "far": far, "word": word, "pair": place + len(ids), "lengths": np.array(lengths)}
+    bucket = (np.where(far, grams.hashes, states) >> np.uint64(8)) % np.uint64(buckets)
+    by = np.argsort(bucket << np.uint64(40) | states >> np.uint64(24), kind="stable")
+    bucket, state = bucket[by], states[by]
+    runs = np.flatnonzero(np.concatenate([[True], (state[1:] != state[:-1]) | (bucket[1:] != bucket[:-1])]))
+    return states, by, bucket, runs, far
+
+
+def small(values: np.ndarray) -> bytes:
+    """Whole numbers in 4 bytes each."""
+    return values.astype(np.uint32).tobytes()
 
 
 def bucket_counts(spread: np.ndarray):
     """Sums the counts of one bucket's arcs and answers every batch that asked for them."""
     def count(table: pa.Table) -> pa.Table:
-        blobs = {c: table.column(c).to_pylist() for c in ("states", "arcs", "counts")}
-        sizes = [len(b) // 8 for b in blobs["arcs"]]
-        states, arcs = (np.frombuffer(b"".join(blobs[c]), np.uint64) for c in ("states", "arcs"))
+        blobs = {c: table.column(c).to_pylist() for c in ("states", "runs", "arcs", "counts")}
+        arcs, counts = np.frombuffer(b"".join(blobs["arcs"]), np.uint64), np.frombuffer(b"".join(blobs["counts"]), np.uint32)
+        runs, states = np.frombuffer(b"".join(blobs["runs"]), np.uint32), np.frombuffer(b"".join(blobs["states"]), np.uint64)
+        found, state = np.unique(states, return_inverse=True)
         _, first, place = np.unique(arcs, return_index=True, return_inverse=True)
-        total = np.bincount(place, np.frombuffer(b"".join(blobs["counts"]), np.int64)).astype(np.int64)
-        found, of = np.unique(states[first], return_inverse=True)
-        seen, kinds = np.bincount(of, total).astype(np.int64), np.bincount(of, total > 0).astype(np.int64)
-        cuts = np.cumsum([0, *sizes])
-        parts = [(total[place[a:b]], seen[of[place[a:b]]], kinds[of[place[a:b]]]) for a, b in zip(cuts, cuts[1:])]
+        total = np.bincount(place, counts).astype(np.int64)
+        of = np.repeat(state, runs)[first]
+        seen, kinds = np.bincount(of, total, len(found)).astype(np.int64), np.bincount(of, total > 0, len(found)).astype(np.int64)
+        sizes = [len(b) // 8 for b in blobs["arcs"]], [len(b) // 8 for b in blobs["states"]]
+        a, s = (np.cumsum([0, *x]).tolist() for x in sizes)
+        parts = [(small(total[place[a[i]:a[i + 1]]]), seen[state[s[i]:s[i + 1]]].tobytes(), small(kinds[state[s[i]:s[i + 1]]])) for i in range(len(a) - 1)]
         far = np.isin(found, spread)
-        parts.append((found[far], seen[far], kinds[far]))
+        parts.append((found[far].tobytes(), seen[far].tobytes(), kinds[far].tobytes()))
         return pa.table({"batch": pa.array([*table.column("batch").to_pylist(), -1], pa.int64()),
                          "bucket": pa.array([*table.column("bucket").to_pylist(), -1], pa.int64())}
-                        | {c: pa.array([p[i].tobytes() for p in parts], pa.binary()) for i, c in enumerate(("total", "seen", "kinds"))})
+                        | {c: pa.array([p[i] for p in parts], pa.binary()) for i, c in enumerate(("total", "seen", "kinds"))})
     return count
 
 
-def log_probabilities(docs: DataFrame, learn: Column) -> DataFrame:
+class Automaton:
+    """The states and arcs that a batch needs; state 0 is the root, and n-gram i leads to state i + 1."""
+
+    def __init__(self, grams: Grams, total: np.ndarray, seen: np.ndarray, kinds: np.ndarray, tokens: int, words: int):
+        """`total` is each n-gram's count; `seen` and `kinds` are the tokens, and the different ones, after its state."""
+        rest = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
+        chance = np.maximum(total - DISCOUNT, 0) / np.maximum(seen, 1)
+        unknown = (DISCOUNT * words if tokens else 1) / (words + 1) / max(tokens, 1)
+        chance[:grams.sizes[0]] += unknown
+        ends = np.cumsum(grams.sizes)
+        for a, b in zip(ends, ends[1:]):
+            chance[a:b] += rest[a:b] * chance[grams.shorter[a:b]]
+        exists = np.flatnonzero(total > 0)
+        self.words = grams.sizes[0]
+        keys = (grams.before[exists] + 1) * self.words + grams.last[exists]
+        self.arcs = dict(zip(keys.tolist(), exists.tolist()))
+        self.weight = np.log10(chance).tolist()
+        longest = ends[-2] if len(ends) > 1 else 0
+        self.to = (np.where(np.arange(len(total)) < longest, np.arange(len(total)), grams.shorter) + 1).tolist()
+        fail = np.zeros(len(total) + 1)
+        fail[grams.before + 1] = np.log10(rest)
+        fail[0] = math.log10(unknown)
+        self.fail, self.back = fail.tolist(), np.append(0, grams.shorter + 1).tolist()
+        self.start = 1 if total[0] else 0
+
+    def score(self, words: list[int]) -> float:
+        """The log10 probability of a text's words, the end among them, in one pass from left to right."""
+        arcs, weight, to, fail, back, n = self.arcs, self.weight, self.to, self.fail, self.back, self.words
+        state, total = self.start, 0.0
+        for word in words:
+            arc = arcs.get(state * n + word)
+            while arc is None:
+                total += fail[state]
+                if not state:
+                    break
+                state = back[state]
+                arc = arcs.get(state * n + word)
+            else:
+                total += weight[arc]
+                state = to[arc]
+        return total
+
+
+def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score (log10) per document.
 
     `learn` marks the documents whose counts make the model. base_score is that
     of single words with one added to each count. A text's end is a token, so
-    null and empty texts have one.
+    null and empty texts have one. Repeated rows each count and each get a row.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce(learn, F.lit(True)).alias("learn"), F.coalesce("text", F.lit("")).alias("text"))
     volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, math.ceil(volume / BATCH_BYTES))
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(batches)))
-    spread = np.array([ROOT, *frequent_states(rows)], np.uint64)
-    buckets = 2 * batches
+    spread = np.sort(np.array([ROOT, *frequent_states(rows)], np.uint64))
+    buckets = max(8, batches // 2)
 
-    def read(table):
-        return arcs_of(table.column("text").cast(pa.binary()).to_pylist(),
-                       np.array(table.column("learn").to_pylist(), bool), spread, buckets)
+    def read(table: pa.Table) -> tuple[pa.Table, Grams]:
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])  # n-grams are numbered alike each time
+        return table, grams_of(table.column("text").cast(pa.binary()).to_pylist(), np.array(table.column("learn").to_pylist(), bool), order)
 
     def ask(table: pa.Table) -> pa.Table:
-        x = read(table)
-        by, bucket = x["by"], x["bucket"][x["by"]]
-        cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1), len(by)]
-        spans = [by[a:b] for a, b in zip(cuts, cuts[1:])]
-        return pa.table({"batch": pa.array([table.column("batch")[0].as_py()] * len(spans), pa.int64()),
-                         "bucket": pa.array([int(x["bucket"][s[0]]) for s in spans], pa.int64())}
-                        | {c: pa.array([x[c][s].tobytes() for s in spans], pa.binary()) for c in ("states", "arcs", "counts")})
-
-    asked = rows.groupBy("batch").applyInArrow(ask, "batch long, bucket long, states binary, arcs binary, counts binary")
+        batch = table.column("batch")[0].as_py()
+        grams = read(table)[1]
+        states, by, bucket, runs, _ = in_buckets(grams, spread, buckets)
+        cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])).tolist()
+        inner = np.searchsorted(runs, cuts).tolist()
+        arcs, counts, sizes = grams.hashes[by], grams.counts[by], np.diff(np.append(runs, len(by)))
+        spans = list(zip(cuts, cuts[1:], inner, inner[1:]))
+        return pa.table({"batch": pa.array([batch] * len(spans), pa.int64()), "bucket": pa.array(bucket[cuts[:-1]].astype(np.int64)),
+                         "states": pa.array([states[by[runs[c:d]]].tobytes() for _, _, c, d in spans], pa.binary()),
+                         "runs": pa.array([small(sizes[c:d]) for _, _, c, d in spans], pa.binary()),
+                         "arcs": pa.array([arcs[a:b].tobytes() for a, b, _, _ in spans], pa.binary()),
+                         "counts": pa.array([small(counts[a:b]) for a, b, _, _ in spans], pa.binary())})
+
     path = fresh_path(spark, "arc-counts")
-    asked.groupBy("bucket").applyInArrow(bucket_counts(spread), "batch long, bucket long, total binary, seen binary, kinds binary").write.parquet(path)
+    rows.groupBy("batch").applyInArrow(ask, BLOBS).groupBy("bucket").applyInArrow(bucket_counts(spread), SUMS).write.parquet(path)
     answers = spark.read.parquet(path)
     totals = state_totals(answers.where("batch < 0"))
+    common = np.array([totals.get(int(s), (0, 0)) for s in spread], np.int64)
+    n, v = common[0].tolist()  # the root comes first
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        x = read(table)
+        table, grams = read(table)
+        states, by, _, runs, far = in_buckets(grams, spread, buckets)
         found = found.sort_by("bucket")
-        values = {}
-        for c in ("total", "seen", "kinds"):
-            values[c] = np.empty(len(x["arcs"]), np.float64)
-            values[c][x["by"]] = np.frombuffer(b"".join(found.column(c).to_pylist()), np.int64)
-        for state in np.unique(x["states"][x["far"]]):
-            own = x["states"] == state
-            values["seen"][own], values["kinds"][own] = totals.get(int(state), (0, 0))
-        n, v = totals.get(int(ROOT), (0, 0))
-        count = values["total"][x["word"]]
-        single = (np.maximum(count - DISCOUNT, 0) + (DISCOUNT * v if n else 1) / (v + 1)) / max(n, 1)
-        total, seen, kinds = (values[c][x["pair"]] for c in ("total", "seen", "kinds"))
-        fail = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
-        arc = np.log10(np.maximum(total - DISCOUNT, 0) / np.maximum(seen, 1) + fail * single)
-        starts = np.cumsum(x["lengths"]) - x["lengths"]
-        add = lambda values: np.add.reduceat(values, starts)
-        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": pa.array(x["lengths"], pa.int64()),
-                         "n_known": pa.array(add((count > 0).astype(np.int64))), "train_tokens": pa.array([n] * len(starts), pa.int64()),
-                         "base_score": pa.array(add(np.log10((count + 1) / (n + v + 1)))), "score": pa.array(add(arc))})
+        values = {c: np.frombuffer(b"".join(found.column(c).to_pylist()), kind)
+                  for c, kind in (("total", np.uint32), ("seen", np.int64), ("kinds", np.uint32))}
+        sizes = np.diff(np.append(runs, len(by)))
+        total, seen, kinds = (np.empty(len(by)) for _ in range(3))
+        total[by], seen[by], kinds[by] = values["total"], np.repeat(values["seen"], sizes), np.repeat(values["kinds"], sizes)
+        seen[far], kinds[far] = common[np.searchsorted(spread, states[far])].T
+        known = total[:grams.sizes[0]]
+        automaton = Automaton(grams, total, seen, kinds, n, v)
+        ends = np.cumsum(grams.lengths)
+        starts = ends - grams.lengths
+        scores = [automaton.score(grams.word[a:b].tolist()) for a, b in zip(starts.tolist(), ends.tolist())]
+        return pa.table({"doc_id": table.column("doc_id"), "n_tokens": pa.array(grams.lengths, pa.int64()),
+                         "n_known": pa.array(np.add.reduceat((known > 0).astype(np.int64)[grams.word], starts)),
+                         "train_tokens": pa.array([n] * len(starts), pa.int64()),
+                         "base_score": pa.array(np.add.reduceat(np.log10((known + 1) / (n + v + 1))[grams.word], starts)),
+                         "score": pa.array(scores, pa.float64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.groupBy("batch").cogroup(answers.where("batch >= 0").groupBy("batch")).applyInArrow(
@@ -167,4 +264,5 @@ def state_totals(answers: DataFrame) -> dict[int, tuple[int, int]]:
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from a model of six sevenths of the documents; the rest is marked held_out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    return log_probabilities(load_table(spark, folder, "documents"), ~held_out).withColumn("held_out", held_out)
+    found = log_probabilities(load_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
