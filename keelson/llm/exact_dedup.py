@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from keelson.llm.batches import numbered
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
 SALTS = 16
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
-    """One row per document with its group of equal texts.
+def exact_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per document with its group of equal texts; `key` tells rows apart where doc_ids may repeat.
 
     Equal texts are merged inside each task, then per salt, then globally; all
     three steps group by the content itself as well as its digest. The longest
@@ -19,7 +20,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     a null doc_id loses to any other.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.char_length(text).cast("decimal(38,0)").alias("length"),
+    rows = docs.select("doc_id", F.col(key).alias("key"), F.char_length(text).cast("decimal(38,0)").alias("length"),
                        F.regexp_replace(text, r"[\x20\x09-\x0D]+", "").alias("content"))
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))
     # One mutable number orders by length, then by doc_id, so hash aggregation applies.
@@ -27,22 +28,23 @@ def exact_groups(docs: DataFrame) -> DataFrame:
              ).cast("decimal(38,0)") - F.coalesce("doc_id", F.lit(2 ** 63 - 1))
     salted = (rows.withColumn("rank", order.cast("decimal(38,0)")).withColumn("salt", F.spark_partition_id() % SALTS)
               .groupBy("text_sha256", "content", "salt")
-              .agg(F.max_by("doc_id", "rank").alias("keep_id"), F.max("rank").alias("rank"), F.count("*").alias("n")))
+              .agg(F.max_by("doc_id", "rank").alias("keep_id"), F.max_by("key", "rank").alias("keep_key"), F.max("rank").alias("rank"), F.count("*").alias("n")))
     winners = (salted.groupBy("text_sha256", "content")
-               .agg(F.max_by("keep_id", "rank").alias("keep_id"), F.sum("n").alias("group_size"))
+               .agg(F.max_by("keep_id", "rank").alias("keep_id"), F.max_by("keep_key", "rank").alias("keep_key"), F.sum("n").alias("group_size"))
                .drop("content"))
     path = fresh_path(docs.sparkSession, "exact-groups")
     winners.write.parquet(path)
-    members = rows.select("doc_id", "text_sha256")
+    members = rows.select("doc_id", "key", "text_sha256")
     return (members.join(docs.sparkSession.read.parquet(path), "text_sha256")
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.col("key").eqNullSafe(F.col("keep_key")).alias("kept"),
+                    "text_sha256", *([] if key == "doc_id" else ["key"])))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns (doc_id is the key)."""
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each group of equal texts, with all its columns; doc_ids may repeat or be null."""
+    rows, key = numbered(docs)
+    kept = exact_groups(rows, key).where("kept").select(F.col("key").alias(key))
+    return rows.join(kept, key, "left_semi").drop(key)
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

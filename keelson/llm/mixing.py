@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from keelson.llm.batches import free_name, numbered
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
@@ -71,11 +72,12 @@ def mix_counts(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each document as many times as the mix takes it; doc_id is the key."""
-    counts = mix_counts(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    counts = counts.groupBy("_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(counts, docs["doc_id"].eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns]))
+    """The mixed corpus: each row as many times as the mix takes it; doc_ids may repeat or be null."""
+    rows, key = numbered(docs)
+    copies = free_name(rows, "copies")
+    counts = mix_counts(rows.select(F.col(key).alias("doc_id"), "text", "source")).where("copies > 0")
+    counts = counts.select(F.col("doc_id").alias(key), F.sequence(F.lit(1).cast("long"), "copies").alias(copies))
+    return rows.join(counts, key).withColumn(copies, F.explode(copies)).drop(key, copies)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import string
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -17,16 +21,18 @@ from keelson.llm.batches import map_texts
 from keelson.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone")
+LOCAL = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),  # a match starts where its digits start
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 # Runs of white-space separated words that hold a digit or an at sign.
-REGION = re.compile(r"[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*(?:\x20[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*)*")
+REGION = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*(?:\x20[^\x20\x09-\x0D0-9@]*[0-9@][^\x20\x09-\x0D]*)*")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[\W_]")
 LONGEST = 16
+KNOWN = 100_000  # looks of spans that a task remembers
 SAMPLE = 3000
 REGIONS = 400
 REGION_LENGTH = 79
@@ -41,29 +47,40 @@ def holds(kind: str, text: str) -> bool:
     """Whether a match of the kind's pattern passes its rule."""
     digits = re.sub("[^0-9]", "", text)
     if kind == "ip":
-        return all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in text.split("."))
+        parts = [p.lstrip("0") for p in text.split(".")]
+        return all(len(p) < 4 and int(p or 0) < 256 for p in parts)
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def emails(text: str) -> list[tuple[int, int]]:
+    """Addresses from left to right, found from their at signs, in time that grows with the text's length only."""
+    found, last, at = [], 0, text.find("@")
+    while at >= 0:
+        start = last + len(text[last:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at) if start < at else None
+        last = domain.end() if domain else at + 1
+        if domain:
+            found.append((start, last))
+        at = text.find("@", last)
+    return found
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the matches that pass, by start and then kind."""
-    found = []
-    for order, kind in enumerate(KINDS):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+    found = [(a, 0, b) for a, b in emails(text)]
+    for order, kind in enumerate(KINDS[1:], 1):
+        if kind == "phone" and "+" not in text:
             continue
         found += [(m.start(), order, m.end()) for m in PATTERNS[kind].finditer(text) if holds(kind, m[0])]
     return [(a, b, KINDS[o]) for a, o, b in sorted(found)]
 
 
-def features(text: str) -> list[str]:
-    """What describes a whole span: its shape, digits, checksum and the marks in it."""
-    digits = re.sub("[^0-9]", "", text)
-    out = ["shape " + re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", text)), f"digits {min(len(digits), 20)}", "any"]
-    if 12 <= len(digits) <= 19:
-        out.append(f"luhn {luhn(digits)}")
-    return out + ["has " + c for c in "@+." if c in text]
+def features(shape: str, digits: int, valid: bool | None) -> list[str]:
+    """What describes a whole span: its shape, its digits (up to 20), their checksum and the marks in it."""
+    out = ["shape " + shape, f"digits {digits}", "any"] + ([] if valid is None else [f"luhn {valid}"])
+    return out + ["has " + c for c in "@+." if c in shape]
 
 
 class SpanField:
@@ -71,16 +88,29 @@ class SpanField:
 
     def __init__(self):
         self.weights: dict[tuple[str | None, str], float] = defaultdict(float)
+        self.known: dict[tuple, tuple[float, str]] = {}  # the best kind of spans that look alike
+
+    def spans(self, text: str, edges: list[int]) -> Iterator[tuple[int, int, tuple]]:
+        """Every span of up to LONGEST tokens as (first token, token after, look), by its end."""
+        tokens = [text[a:b] for a, b in zip(edges, edges[1:])]
+        shapes = ["9" if "0" <= t[0] <= "9" else "a" if t[0].isalpha() else t for t in tokens]
+        numbers = [t[:20] if s == "9" else "" for t, s in zip(tokens, shapes)]  # more digits make no difference
+        for j in range(1, len(edges)):
+            shape, digits = "", ""
+            for i in range(j - 1, max(-1, j - 1 - LONGEST), -1):
+                shape = shapes[i] + shape
+                if numbers[i]:
+                    digits = (numbers[i] + digits)[:20]
+                yield i, j, (shape, len(digits), luhn(digits) if 12 <= len(digits) <= 19 else None)
 
     def segments(self, text: str) -> tuple[list[int], list[tuple[int, int, str | None, list[str]]]]:
         """Token edges, and every candidate segment in the order of its end."""
         edges = [0, *(m.end() for m in TOKEN.finditer(text))]
         found = []
-        for j in range(1, len(edges)):
-            found.append((j - 1, j, None, ["outside"]))
-            for i in range(max(0, j - LONGEST), j):
-                about = features(text[edges[i]:edges[j]])
-                found += [(i, j, kind, about) for kind in KINDS]
+        for i, j, look in self.spans(text, edges):
+            if i == j - 1:
+                found.append((i, j, None, ["outside"]))
+            found += [(i, j, kind, features(*look)) for kind in KINDS]
         return edges, found
 
     def score(self, kind: str | None, about: list[str]) -> float:
@@ -107,11 +137,20 @@ class SpanField:
 
     def best(self, text: str) -> list[tuple[int, int, str]]:
         """The entities of the best segmentation; segments are at most LONGEST tokens."""
-        edges, found = self.segments(text)
+        edges = [0, *(m.end() for m in TOKEN.finditer(text))]
+        outside, known = self.score(None, ["outside"]), self.known
         top: list[tuple[float, int, str | None]] = [(0.0, 0, None)] + [(-math.inf, 0, None)] * (len(edges) - 1)
-        for i, j, kind, about in found:
-            if (s := top[i][0] + self.score(kind, about)) > top[j][0]:
-                top[j] = (s, i, kind)
+        for i, j, look in self.spans(text, edges):
+            if i == j - 1 and (s := top[i][0] + outside) > top[j][0]:
+                top[j] = (s, i, None)
+            best = known.get(look)
+            if best is None:
+                if len(known) >= KNOWN:
+                    known.clear()
+                about = features(*look)
+                best = known[look] = max(((self.score(k, about), k) for k in KINDS), key=lambda b: b[0])
+            if (s := top[i][0] + best[0]) > top[j][0]:
+                top[j] = (s, i, best[1])
         out, j = [], len(edges) - 1
         while j > 0:
             _, i, kind = top[j]
@@ -127,9 +166,10 @@ def regions(text: str) -> list[tuple[int, str]]:
 
 def sample_regions(docs: DataFrame, sample: int, most: int, longest: int) -> list[str]:
     """At most `most` different regions of up to `longest` characters from `sample` documents, both picked by hash."""
-    ids = (docs.where(F.col("text").rlike("[0-9@]")).select(F.col("doc_id").alias("_id"))
-           .orderBy(F.xxhash64("_id"), "_id").limit(sample))
-    picked = docs.join(F.broadcast(ids), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    docs = docs.select("doc_id", "text")
+    ids = (docs.where(F.col("text").rlike("[0-9@]")).select(F.col("doc_id").alias("picked"))
+           .orderBy(F.xxhash64("picked"), "picked").limit(sample))
+    picked = docs.join(F.broadcast(ids), docs["doc_id"].eqNullSafe(F.col("picked")), "left_semi")
     short = lambda data: (list({r for _, r in regions(data.decode()) if len(r) <= longest}),)
     found = map_texts(picked, short, "regions array<string>").select(F.explode("regions").alias("region")).distinct()
     return [r.region for r in found.orderBy(F.xxhash64("region"), "region").limit(most).collect()]
@@ -159,16 +199,21 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE, most: int = REGION
     """
     field = docs.sparkSession.sparkContext.broadcast(dict(train(sample_regions(docs, sample, most, longest)).weights))
 
+    own_model = []
+
     def find(data: bytes):
         text = data.decode()
         base = base_spans(text) if re.search("[0-9@]", text) else []
-        model = SpanField()
-        model.weights = field.value
+        if not own_model:  # one per task
+            own_model.append(SpanField())
+            own_model[0].weights = field.value
+        starts, reach = [a for a, _, _ in base], list(accumulate((b for _, b, _ in base), max))
         more = []
         for at, region in regions(text) if field.value else []:
-            own = [s for s in base if s[0] < at + len(region) and at < s[1]]
-            spans = [(a + at, b + at, kind) for a, b, kind in model.best(region)]
-            more += [s for s in spans if all(s[1] <= a or b <= s[0] for a, b, _ in own)]
+            for a, b, kind in own_model[0].best(region):
+                before = bisect_left(starts, b + at)  # base spans that start before this one ends
+                if not before or reach[before - 1] <= a + at:
+                    more.append((a + at, b + at, kind))
         every = sorted([*base, *more], key=lambda s: (s[0], KINDS.index(s[2])))
         counts = [sum(kind == k for _, _, kind in base) for k in KINDS]
         return *counts, hashlib.sha256(written(base).encode()).hexdigest(), written(every)

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from keelson.llm.batches import map_texts
+from keelson.llm.batches import free_name, map_texts
 from keelson.sources.tables import load_table
 
 BITS = 17
@@ -87,12 +87,16 @@ def sigmoid(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
 
-def svm_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample: int = SAMPLE) -> DataFrame:
-    """doc_id and score (0 to 1) for every document; 0.5 where the labels hold fewer than two classes."""
+def svm_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample: int = SAMPLE,
+               keep: tuple[str, ...] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The kept columns and a score (0 to 1) for every row; 0.5 where the labels hold fewer than two classes.
+
+    Null text counts as empty. Repeated rows each get a row; a document labelled twice counts once.
+    """
     rows, y = labelled_rows(docs, labels, char_features, learn, sample)
     size = (1 << BITS) + 8
     if len(set(y)) < 2:
-        return docs.select("doc_id", F.lit(0.5).alias("score"))
+        return docs.select(*keep, F.lit(0.5).alias(name))
     w, bias, ratio = fit_svm(rows, y, size)
     model = docs.sparkSession.sparkContext.broadcast((w, bias, ratio))
 
@@ -101,7 +105,13 @@ def svm_scores(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
         x = char_features(text)
         return (sigmoid(2 * (w[x].sum() / max(1e-9, np.sqrt((ratio[x] ** 2).sum())) + bias)),)
 
-    return map_texts(docs, score, "score double")
+    return map_texts(docs, score, f"{name} double", keep)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows whose text scores `least` or more, with all their columns."""
+    score = free_name(docs, "score")
+    return svm_scores(docs, labels, keep=tuple(docs.columns), name=score).where(F.col(score) >= least).drop(score)
 
 
 def base_counts(text: bytes) -> tuple[int, int, int, int, int]:

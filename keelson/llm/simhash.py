@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from keelson.llm.batches import map_texts
+from keelson.llm.batches import map_texts, numbered
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
@@ -130,9 +130,10 @@ def near_groups(docs: DataFrame, shingle: int = 3, bits: int = 3, blocks: int =
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with all columns."""
-    kept = near_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of each near-duplicate group, with all its columns; doc_ids may repeat or be null."""
+    rows, key = numbered(docs)
+    kept = near_groups(rows.select(F.col(key).alias("doc_id"), "text")).where("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").drop(key)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
