@@ -10,24 +10,27 @@ from keelson.sources.tables import load_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    scores = quality_model.svm_scores(docs, load_table(spark, sf_dir, "labels"))
-    kept = scores.where("score >= 0.5").select(scores["doc_id"].alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """Documents that the quality model accepts."""
+    return quality_model.keep_good(docs, load_table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of texts that differ only in white space."""
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of texts with close fingerprints."""
     return simhash.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each row as often as its source's target weight asks for."""
     return mixing.mix(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of each row's text; null text has none."""
     return bpe.encode_texts(docs).drop("decoded")
 
 
@@ -36,7 +39,10 @@ STAGES = [("quality classifier", keep_good), ("exact dedup", drop_exact_copies),
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in order; each one's output is written to the shared folder and read by the next."""
+    """All stages in order; each one's output is written to the shared folder and read by the next.
+
+    Nulls, repeated rows and repeated doc_ids are allowed in documents, and extra columns pass through.
+    """
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = fresh_path(spark, name.replace(" ", "-"))
