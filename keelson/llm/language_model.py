@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 8_000_000
 ORDER = 2        # words in the longest n-grams
 FREQUENT = 1000  # a state with this part of all tokens, in some batch, has its arcs spread
 DISCOUNT = 0.75
@@ -93,6 +93,17 @@ def in_buckets(grams: Grams, spread: np.ndarray, buckets: int) -> tuple[np.ndarr
     return states, by, bucket, runs, far
 
 
+def short(hashes: np.ndarray) -> bytes:
+    """48 bits of each hash, enough to tell the n-grams of one bucket apart."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def unshort(blob: bytes) -> np.ndarray:
+    full = np.zeros((len(blob) // 6, 8), np.uint8)
+    full[:, :6] = np.frombuffer(blob, np.uint8).reshape(-1, 6)
+    return full.view("<u8")[:, 0]
+
+
 def small(values: np.ndarray) -> bytes:
     """Whole numbers in 4 bytes each."""
     return values.astype(np.uint32).tobytes()
@@ -102,14 +113,14 @@ def bucket_counts(spread: np.ndarray):
     """Sums the counts of one bucket's arcs and answers every batch that asked for them."""
     def count(table: pa.Table) -> pa.Table:
         blobs = {c: table.column(c).to_pylist() for c in ("states", "runs", "arcs", "counts")}
-        arcs, counts = np.frombuffer(b"".join(blobs["arcs"]), np.uint64), np.frombuffer(b"".join(blobs["counts"]), np.uint32)
+        arcs, counts = unshort(b"".join(blobs["arcs"])), np.frombuffer(b"".join(blobs["counts"]), np.uint32)
         runs, states = np.frombuffer(b"".join(blobs["runs"]), np.uint32), np.frombuffer(b"".join(blobs["states"]), np.uint64)
         found, state = np.unique(states, return_inverse=True)
         _, first, place = np.unique(arcs, return_index=True, return_inverse=True)
         total = np.bincount(place, counts).astype(np.int64)
         of = np.repeat(state, runs)[first]
         seen, kinds = np.bincount(of, total, len(found)).astype(np.int64), np.bincount(of, total > 0, len(found)).astype(np.int64)
-        sizes = [len(b) // 8 for b in blobs["arcs"]], [len(b) // 8 for b in blobs["states"]]
+        sizes = [len(b) // 6 for b in blobs["arcs"]], [len(b) // 8 for b in blobs["states"]]
         a, s = (np.cumsum([0, *x]).tolist() for x in sizes)
         parts = [(small(total[place[a[i]:a[i + 1]]]), seen[state[s[i]:s[i + 1]]].tobytes(), small(kinds[state[s[i]:s[i + 1]]])) for i in range(len(a) - 1)]
         far = np.isin(found, spread)
@@ -193,20 +204,22 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
         return pa.table({"batch": pa.array([batch] * len(spans), pa.int64()), "bucket": pa.array(bucket[cuts[:-1]].astype(np.int64)),
                          "states": pa.array([states[by[runs[c:d]]].tobytes() for _, _, c, d in spans], pa.binary()),
                          "runs": pa.array([small(sizes[c:d]) for _, _, c, d in spans], pa.binary()),
-                         "arcs": pa.array([arcs[a:b].tobytes() for a, b, _, _ in spans], pa.binary()),
+                         "arcs": pa.array([short(arcs[a:b]) for a, b, _, _ in spans], pa.binary()),
                          "counts": pa.array([small(counts[a:b]) for a, b, _, _ in spans], pa.binary())})
 
-    path = fresh_path(spark, "arc-counts")
-    rows.groupBy("batch").applyInArrow(ask, BLOBS).groupBy("bucket").applyInArrow(bucket_counts(spread), SUMS).write.parquet(path)
-    answers = spark.read.parquet(path)
-    totals = state_totals(answers.where("batch < 0"))
-    common = np.array([totals.get(int(s), (0, 0)) for s in spread], np.int64)
-    n, v = common[0].tolist()  # the root comes first
+    # One plan, in which both uses of the texts, and of the requests, share an exchange.
+    answers = rows.groupBy("batch").applyInArrow(ask, BLOBS).groupBy("bucket").applyInArrow(bucket_counts(spread), SUMS)
+    totals = state_totals(answers.where("batch < 0")).withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(batches - 1).cast("long"))))
+    answers = answers.where("batch >= 0").unionByName(totals)
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
         table, grams = read(table)
         states, by, _, runs, far = in_buckets(grams, spread, buckets)
         found = found.sort_by("bucket")
+        common = np.stack([np.frombuffer(found.column(c)[0].as_py(), np.int64) for c in ("total", "seen", "kinds")], 1)
+        common = common[np.argsort(common[:, 0].view(np.uint64))][:, 1:]  # in the order of the spread states
+        n, v = common[0].tolist()  # the root comes first
+        found = found.slice(1)
         values = {c: np.frombuffer(b"".join(found.column(c).to_pylist()), kind)
                   for c, kind in (("total", np.uint32), ("seen", np.int64), ("kinds", np.uint32))}
         sizes = np.diff(np.append(runs, len(by)))
@@ -225,7 +238,7 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
                          "score": pa.array(scores, pa.float64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.groupBy("batch").cogroup(answers.where("batch >= 0").groupBy("batch")).applyInArrow(
+    return rows.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -250,15 +263,19 @@ def frequent_states(rows: DataFrame) -> list[int]:
     return [r[0] % (1 << 64) for r in found.where((F.col("state") != 0) & (F.col("n") * FREQUENT * 10 >= n)).collect()]
 
 
-def state_totals(answers: DataFrame) -> dict[int, tuple[int, int]]:
-    """Tokens seen after each spread state, and how many different ones."""
+def state_totals(answers: DataFrame) -> DataFrame:
+    """One row for bucket -1: the spread states, the tokens seen after each, and how many different ones."""
     def rows(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64))
                                               for c in ("total", "seen", "kinds")], names=["state", "seen", "kinds"])
 
-    sums = answers.mapInArrow(rows, "state long, seen long, kinds long").groupBy("state").agg(F.sum("seen"), F.sum("kinds"))
-    return {s % (1 << 64): (n, k) for s, n, k in sums.collect()}
+    def pack(table: pa.Table) -> pa.Table:
+        return pa.table({"bucket": pa.array([-1], pa.int64())} | {
+            c: pa.array([table.column(of).to_numpy().tobytes()], pa.binary()) for c, of in (("total", "state"), ("seen", "seen"), ("kinds", "kinds"))})
+
+    sums = answers.mapInArrow(rows, "state long, seen long, kinds long").groupBy("state").agg(F.sum("seen").alias("seen"), F.sum("kinds").alias("kinds"))
+    return sums.groupBy().applyInArrow(pack, "bucket long, total binary, seen binary, kinds binary")
 
 
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
