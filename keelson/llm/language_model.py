@@ -105,26 +105,31 @@ def unshort(blob: bytes) -> np.ndarray:
 
 
 def small(values: np.ndarray) -> bytes:
-    """Whole numbers in 4 bytes each."""
-    return values.astype(np.uint32).tobytes()
+    """Whole numbers in as few bytes each as the greatest needs, and before them that width."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def unsmall(blobs: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.frombuffer(b, f"u{b[0]}", offset=1) for b in blobs]).astype(np.int64)
 
 
 def bucket_counts(spread: np.ndarray):
     """Sums the counts of one bucket's arcs and answers every batch that asked for them."""
     def count(table: pa.Table) -> pa.Table:
         blobs = {c: table.column(c).to_pylist() for c in ("states", "runs", "arcs", "counts")}
-        arcs, counts = unshort(b"".join(blobs["arcs"])), np.frombuffer(b"".join(blobs["counts"]), np.uint32)
-        runs, states = np.frombuffer(b"".join(blobs["runs"]), np.uint32), np.frombuffer(b"".join(blobs["states"]), np.uint64)
+        arcs, counts = unshort(b"".join(blobs["arcs"])), unsmall(blobs["counts"])
+        runs, states = unsmall(blobs["runs"]), unshort(b"".join(blobs["states"]))
         found, state = np.unique(states, return_inverse=True)
         _, first, place = np.unique(arcs, return_index=True, return_inverse=True)
         total = np.bincount(place, counts).astype(np.int64)
         of = np.repeat(state, runs)[first]
         seen, kinds = np.bincount(of, total, len(found)).astype(np.int64), np.bincount(of, total > 0, len(found)).astype(np.int64)
-        sizes = [len(b) // 6 for b in blobs["arcs"]], [len(b) // 8 for b in blobs["states"]]
+        sizes = [len(b) // 6 for b in blobs["arcs"]], [len(b) // 6 for b in blobs["states"]]
         a, s = (np.cumsum([0, *x]).tolist() for x in sizes)
-        parts = [(small(total[place[a[i]:a[i + 1]]]), seen[state[s[i]:s[i + 1]]].tobytes(), small(kinds[state[s[i]:s[i + 1]]])) for i in range(len(a) - 1)]
-        far = np.isin(found, spread)
-        parts.append((found[far].tobytes(), seen[far].tobytes(), kinds[far].tobytes()))
+        parts = [(small(total[place[a[i]:a[i + 1]]]), small(seen[state[s[i]:s[i + 1]]]), small(kinds[state[s[i]:s[i + 1]]])) for i in range(len(a) - 1)]
+        far = np.isin(found, unshort(short(spread)))
+        parts.append((found[far].view(np.int64).tobytes(), seen[far].tobytes(), kinds[far].tobytes()))
         return pa.table({"batch": pa.array([*table.column("batch").to_pylist(), -1], pa.int64()),
                          "bucket": pa.array([*table.column("bucket").to_pylist(), -1], pa.int64())}
                         | {c: pa.array([p[i] for p in parts], pa.binary()) for i, c in enumerate(("total", "seen", "kinds"))})
@@ -186,7 +191,8 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
     volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, math.ceil(volume / BATCH_BYTES))
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(batches)))
-    spread = np.sort(np.array([ROOT, *frequent_states(rows)], np.uint64))
+    spread = np.array([ROOT, *frequent_states(rows)], np.uint64)
+    spread = spread[np.argsort(unshort(short(spread)))]
     buckets = max(8, batches // 2)
 
     def read(table: pa.Table) -> tuple[pa.Table, Grams]:
@@ -202,7 +208,7 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
         arcs, counts, sizes = grams.hashes[by], grams.counts[by], np.diff(np.append(runs, len(by)))
         spans = list(zip(cuts, cuts[1:], inner, inner[1:]))
         return pa.table({"batch": pa.array([batch] * len(spans), pa.int64()), "bucket": pa.array(bucket[cuts[:-1]].astype(np.int64)),
-                         "states": pa.array([states[by[runs[c:d]]].tobytes() for _, _, c, d in spans], pa.binary()),
+                         "states": pa.array([short(states[by[runs[c:d]]]) for _, _, c, d in spans], pa.binary()),
                          "runs": pa.array([small(sizes[c:d]) for _, _, c, d in spans], pa.binary()),
                          "arcs": pa.array([short(arcs[a:b]) for a, b, _, _ in spans], pa.binary()),
                          "counts": pa.array([small(counts[a:b]) for a, b, _, _ in spans], pa.binary())})
@@ -217,15 +223,14 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
         states, by, _, runs, far = in_buckets(grams, spread, buckets)
         found = found.sort_by("bucket")
         common = np.stack([np.frombuffer(found.column(c)[0].as_py(), np.int64) for c in ("total", "seen", "kinds")], 1)
-        common = common[np.argsort(common[:, 0].view(np.uint64))][:, 1:]  # in the order of the spread states
+        common = common[np.argsort(common[:, 0].view(np.uint64))][:, 1:]  # in the order of `spread`
         n, v = common[0].tolist()  # the root comes first
         found = found.slice(1)
-        values = {c: np.frombuffer(b"".join(found.column(c).to_pylist()), kind)
-                  for c, kind in (("total", np.uint32), ("seen", np.int64), ("kinds", np.uint32))}
+        values = {c: unsmall(found.column(c).to_pylist()) for c in ("total", "seen", "kinds")}
         sizes = np.diff(np.append(runs, len(by)))
         total, seen, kinds = (np.empty(len(by)) for _ in range(3))
         total[by], seen[by], kinds[by] = values["total"], np.repeat(values["seen"], sizes), np.repeat(values["kinds"], sizes)
-        seen[far], kinds[far] = common[np.searchsorted(spread, states[far])].T
+        seen[far], kinds[far] = common[np.searchsorted(unshort(short(spread)), unshort(short(states[far])))].T
         known = total[:grams.sizes[0]]
         automaton = Automaton(grams, total, seen, kinds, n, v)
         ends = np.cumsum(grams.lengths)
