@@ -237,3 +237,22 @@ def cascade_purge(children: DataFrame, parents: DataFrame, on: str) -> tuple[Dat
     """The removed and the kept children of the matched parents, as two sets."""
     flagged = purge_flags(children, parents, on)
     return (flagged.where("removed").drop("removed"), flagged.where(~F.col("removed")).drop("removed"))
+
+
+def plan_coverage(plans: DataFrame, selections: DataFrame, resources: DataFrame) -> DataFrame:
+    """The resources that each plan's selections cover, by ID or by tag; resources without a plan get one row.
+
+    Tags are turned into one row per entry, so both kinds of selection are
+    plain equality joins. Selections are first reduced to one per plan and
+    target, and those that name no plan are ignored.
+    """
+    known = selections.join(plans.select("plan_id"), "plan_id", "left_semi")
+    by_id = known.where(F.col("resource_id").isNotNull()).select("plan_id", "resource_id").distinct()
+    by_tag = known.select("plan_id", F.col("tag_key").alias("key"), F.col("tag_value").alias("value")).dropna().distinct()
+    tags = resources.select("resource_id", F.explode("tags"))
+    covered = (by_id.join(resources.select("resource_id"), "resource_id").select("resource_id", "plan_id", F.lit(True).alias("by_id"), F.lit(False).alias("by_tag"))
+               .unionByName(tags.join(by_tag, ["key", "value"]).select("resource_id", "plan_id", F.lit(False).alias("by_id"), F.lit(True).alias("by_tag")))
+               .groupBy("resource_id", "plan_id").agg(F.bool_or("by_id").alias("by_id"), F.bool_or("by_tag").alias("by_tag"))
+               .join(plans.select("plan_id", "plan_name", "vault"), "plan_id"))
+    return resources.select("resource_id").join(covered, "resource_id", "left").select(
+        "resource_id", "plan_id", "plan_name", "vault", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("by_id", "by_tag")))

@@ -46,7 +46,7 @@ def change_log(classified: DataFrame, operations: tuple[str, ...] = ("create", "
         F.when(is_create, F.lit(False)).when(is_update, F.col("completed")).alias("completed"),
         (is_create | (is_update & F.col("completed").isNotNull()) | ~is_update).alias("has_completed"),
         F.when(is_create, F.col("ts")).alias("created_at"),
-        F.when(is_create | is_update, F.col("ts")).alias("updated_at"),
+        F.col("ts").alias("updated_at"),  # of a delete, too, though only to tell its age
         F.col("ts").alias("changed_at"),
     )
 

@@ -81,6 +81,34 @@ def top_spenders(spend: DataFrame, k: int = 10, key: str = "customer_id") -> Dat
     )
 
 
+def bought_together(lines: DataFrame, k: int = 5, block: int = 200) -> DataFrame:
+    """Per product, the ``k`` products found in most of the same orders, and the share of its orders that hold them.
+
+    An order's products are cut into blocks, and every two blocks of an order
+    meet as a row of their own, so an order of thousands of products is paired
+    by many tasks. Each pair is counted once and then read both ways.
+    """
+    held = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    parts = F.greatest(F.ceil(F.count("*").over(Window.partitionBy("order_id")) / block), F.lit(1)).cast("long")
+    blocks = (held.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("product_id"), F.col("parts")))
+              .groupBy("order_id", "parts", "part").agg(F.collect_list("product_id").alias("products")))
+    # A block goes to its meeting with every block, itself included.
+    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    met = (met.groupBy("order_id", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+           .agg(F.max(F.when(F.col("part") <= F.col("other"), F.col("products"))).alias("left"),
+                F.max(F.when(F.col("part") >= F.col("other"), F.col("products"))).alias("right")))
+    pairs = (met.select("a", "b", F.explode("left").alias("x"), "right").select("a", "b", "x", F.explode("right").alias("y"))
+             .where((F.col("a") < F.col("b")) | (F.col("x") < F.col("y")))
+             .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.count("*").alias("orders_together")))
+    both = pairs.select(F.explode(F.array(F.struct(F.col("x").alias("product_id"), F.col("y").alias("companion_id")),
+                                          F.struct(F.col("y").alias("product_id"), F.col("x").alias("companion_id")))).alias("p"), "orders_together")
+    order = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    top = both.select("p.*", "orders_together").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.join(orders, "product_id").select("product_id", "rank", "companion_id", "orders_together",
+                                                 (F.col("orders_together") / F.col("orders")).alias("share"))
+
+
 def daily_revenue(typed: DataFrame) -> DataFrame:
     """Revenue, lines, distinct orders and distinct customers per order date."""
     return typed.groupBy("order_date").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import audit, backups, failure_model
 from keelson.session import fresh_path
-from keelson.sources import sinks
+from keelson.sources import sinks, versions
 from keelson.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -264,6 +264,41 @@ def purge_vault_points(spark: SparkSession, folder: str, vault: str = PURGED_VAU
             .select("point_id", "vault", "removed"))
 
 
+def plan_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The resources that each backup plan protects, and those that none does."""
+    return backups.plan_coverage(load_table(spark, folder, "backup_plans"), load_table(spark, folder, "plan_selections"), _resources(spark, folder))
+
+
+def teardown(plans: DataFrame, selections: DataFrame, points: DataFrame, root: str, plan_name: str, vault: str) -> int:
+    """Write the removed and the kept rows of all three tables as one new version under ``root``.
+
+    The plans with the name, their selections and the vault's recovery points
+    are flagged as removed. The version counts as complete only after all three
+    tables are written, so readers of the newest complete version see the whole
+    teardown or none of it, also after a failed run. Returns the version.
+    """
+    spark = plans.sparkSession
+    version = max(versions.complete_versions(spark, root), default=0) + 1
+    gone = plans.where(F.col("plan_name") == F.lit(plan_name))
+    for name, flagged in (("plans", plans.withColumn("removed", F.col("plan_name").eqNullSafe(F.lit(plan_name)))),
+                          ("selections", backups.purge_flags(selections, gone, "plan_id")),
+                          ("points", points.withColumn("removed", F.col("vault").eqNullSafe(F.lit(vault))))):
+        flagged.write.mode("overwrite").partitionBy("removed").parquet(f"{versions.version_path(root, version)}/{name}")
+    versions.publish(spark, root, version)
+    return version
+
+
+def teardown_backups(spark: SparkSession, folder: str, plan_name: str = PURGED_PLAN, vault: str = PURGED_VAULT) -> DataFrame:
+    """Tear down a plan and a vault; what each resource with removed recovery points loses and keeps."""
+    root, points = fresh_path(spark, "teardown"), load_table(spark, folder, "recovery_points")
+    version = teardown(load_table(spark, folder, "backup_plans"), load_table(spark, folder, "plan_selections"), points, root, plan_name, vault)
+    flagged = spark.read.schema(points.withColumn("removed", F.lit(True)).schema).parquet(f"{versions.version_path(root, version)}/points")
+    kept = ~F.col("removed")
+    return (flagged.groupBy("resource_id").agg(
+        F.count_if("removed").alias("removed_points"), F.coalesce(F.sum(F.when(F.col("removed"), F.col("size_bytes"))), F.lit(0)).alias("removed_bytes"),
+        F.count_if(kept).alias("kept_points"), F.max(F.when(kept, F.col("created_at"))).alias("newest_kept_at")).where("removed_points > 0"))
+
+
 # --- The same results in SQL (checked in DuckDB by the tests) ---
 
 _WINDOW_SQL = ("created_at > TIMESTAMPTZ '2026-03-14 09:00:00+00' "
@@ -454,3 +489,18 @@ BACKUP_BYTES_DAILY_SQL = (
     "WHERE state = 'COMPLETED' AND created_at IS NOT NULL GROUP BY ALL) "
     "SELECT *, backup_bytes - lag(backup_bytes) OVER (PARTITION BY vault ORDER BY day) AS change_bytes FROM d"
 )
+
+PLAN_COVERAGE_SQL = (
+    "WITH t AS (SELECT resource_id, unnest(map_entries(tags)) AS e FROM resources), c AS ("
+    "SELECT r.resource_id, s.plan_id, true AS i, false AS t FROM resources r JOIN plan_selections s USING (resource_id) UNION ALL "
+    "SELECT t.resource_id, s.plan_id, false, true FROM t JOIN plan_selections s ON t.e.key = s.tag_key AND t.e.value = s.tag_value), "
+    "g AS (SELECT resource_id, plan_id, plan_name, vault, bool_or(i) AS by_id, bool_or(t) AS by_tag FROM c JOIN backup_plans USING (plan_id) GROUP BY ALL) "
+    "SELECT resource_id, plan_id, plan_name, vault, coalesce(by_id, false) AS by_id, coalesce(by_tag, false) AS by_tag "
+    "FROM resources LEFT JOIN g USING (resource_id)"
+)
+
+TEARDOWN_BACKUPS_SQL = (
+    "SELECT resource_id, count(*) FILTER (vault = 'cold-archive') AS removed_points, "
+    "CAST(sum(size_bytes) FILTER (vault = 'cold-archive') AS BIGINT) AS removed_bytes, count(*) FILTER (vault <> 'cold-archive') AS kept_points, "
+    "max(created_at) FILTER (vault <> 'cold-archive') AS newest_kept_at FROM recovery_points GROUP BY resource_id HAVING removed_points > 0"
+)

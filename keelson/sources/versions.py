@@ -31,6 +31,12 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def publish(spark: SparkSession, root: str, version: int) -> None:
+    """Mark a version complete whose tables were written into folders of their own."""
+    path, fs = _fs(spark, f"{version_path(root, version)}/_SUCCESS")
+    fs.create(path, True).close()
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 

@@ -191,3 +191,32 @@ def test_binned_auc_matches_pairwise_count(spark):
     pairwise = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(failure_model.area_under_roc(scored) - pairwise) < 1e-9
     assert failure_model.area_under_roc(scored.where("label = 1")) is None
+
+
+@pytest.mark.parametrize("name", ["plan_coverage", "teardown_backups"])
+@pytest.mark.parametrize("folder_fixture,duck_fixture", [("sf01", "duck01"), ("odd", "duck_odd")])
+def test_plans_and_teardown_match_sql(spark, request, name, folder_fixture, duck_fixture):
+    from keelson.plans import backups as plans
+    assert_same(getattr(plans, name)(spark, request.getfixturevalue(folder_fixture)), request.getfixturevalue(duck_fixture), getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_a_failed_teardown_changes_nothing_for_readers(spark, sf01, monkeypatch):
+    from pyspark.sql import functions as F
+    from keelson.operators import backups
+    from keelson.plans import backups as plans
+    from keelson.session import fresh_path
+    from keelson.sources import versions
+    from keelson.sources.tables import load_table
+    tables = {n: load_table(spark, sf01, t) for n, t in (("plans", "backup_plans"), ("selections", "plan_selections"), ("points", "recovery_points"))}
+    root = fresh_path(spark, "teardown-test")
+    with monkeypatch.context() as m:
+        m.setattr(backups, "purge_flags", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            plans.teardown(*tables.values(), root, "dr-daily", "cold-archive")
+    assert versions.complete_versions(spark, root) == []
+    version = plans.teardown(*tables.values(), root, "dr-daily", "cold-archive")
+    assert versions.complete_versions(spark, root) == [version]
+    for name, table in tables.items():
+        both = spark.read.schema(table.withColumn("removed", F.lit(True)).schema).parquet(f"{versions.version_path(root, version)}/{name}")
+        removed = both.where("removed").drop("removed")
+        assert removed.count() and removed.unionByName(both.where("not removed").drop("removed")).exceptAll(table).isEmpty() and both.count() == table.count()

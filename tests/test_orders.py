@@ -74,3 +74,23 @@ def test_order_value_quantiles_rank_bound(spark, sf01, duck01):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and any(abs(rk - q * n) <= 0.01 * n + 1 for rk in ranks)
+
+
+@pytest.mark.parametrize("folder_fixture,duck_fixture", [("sf01", "duck01"), ("odd", "duck_odd")])
+def test_products_bought_together_match_sql(spark, request, folder_fixture, duck_fixture):
+    from keelson.plans import orders as plans
+    assert_same(plans.products_bought_together(spark, request.getfixturevalue(folder_fixture)), request.getfixturevalue(duck_fixture),
+                plans.PRODUCTS_BOUGHT_TOGETHER_SQL)
+
+
+def test_one_order_of_two_thousand_products(spark):
+    # Made-up orders: one holds all products, another just two of them.
+    from pyspark.sql import functions as F
+    from keelson.operators import orders
+    big = spark.range(2000).select(F.lit("big").alias("order_id"), F.format_string("p%04d", "id").alias("product_id"))
+    small = spark.createDataFrame([("small", "p0007"), ("small", "p1999"), ("small", "p0007"), ("lone", "p0007"), ("x", None)], "order_id string, product_id string")
+    got = orders.bought_together(big.unionAll(small))
+    assert got.count() == 2000 * 5
+    assert [(r.companion_id, r.orders_together) for r in got.where("product_id = 'p0007'").orderBy("rank").collect()] == [
+        ("p1999", 2), ("p0000", 1), ("p0001", 1), ("p0002", 1), ("p0003", 1)]
+    assert got.where("product_id = 'p0007' and rank = 1").first().share == 2 / 3
