@@ -15,6 +15,7 @@ Each batch then builds the part of the automaton that it needs.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from typing import NamedTuple
 
@@ -152,13 +153,13 @@ class Automaton:
         self.words = grams.sizes[0]
         keys = (grams.before[exists] + 1) * self.words + grams.last[exists]
         self.arcs = dict(zip(keys.tolist(), exists.tolist()))
-        self.weight = np.log10(chance).tolist()
+        self.weight = array("d", np.log10(chance).tobytes())  # a fourth of a list's memory
         longest = ends[-2] if len(ends) > 1 else 0
-        self.to = (np.where(np.arange(len(total)) < longest, np.arange(len(total)), grams.shorter) + 1).tolist()
+        to = np.where(np.arange(len(total)) < longest, np.arange(len(total)), grams.shorter) + 1
         fail = np.zeros(len(total) + 1)
         fail[grams.before + 1] = np.log10(rest)
         fail[0] = math.log10(unknown)
-        self.fail, self.back = fail.tolist(), np.append(0, grams.shorter + 1).tolist()
+        self.fail, self.to, self.back = array("d", fail.tobytes()), *(array("i", x.astype(np.int32).tobytes()) for x in (to, np.append(0, grams.shorter + 1)))
         self.start = 1 if total[0] else 0
 
     def score(self, words: list[int]) -> float:
@@ -193,7 +194,7 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(batches)))
     spread = np.array([ROOT, *frequent_states(rows)], np.uint64)
     spread = spread[np.argsort(unshort(short(spread)))]
-    buckets = max(8, batches // 2)
+    buckets = max(8, batches)
 
     def read(table: pa.Table) -> tuple[pa.Table, Grams]:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])  # n-grams are numbered alike each time
@@ -232,6 +233,7 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
         total[by], seen[by], kinds[by] = values["total"], np.repeat(values["seen"], sizes), np.repeat(values["kinds"], sizes)
         seen[far], kinds[far] = common[np.searchsorted(unshort(short(spread)), unshort(short(states[far])))].T
         known = total[:grams.sizes[0]]
+        del states, by, runs, far, found, values, sizes
         automaton = Automaton(grams, total, seen, kinds, n, v)
         ends = np.cumsum(grams.lengths)
         starts = ends - grams.lengths
