@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from keelson.session import fresh_path
 from keelson.sources.tables import load_table
 
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 6_000_000
 ORDER = 2        # words in the longest n-grams
 FREQUENT = 1000  # a state with this part of all tokens, in some batch, has its arcs spread
 DISCOUNT = 0.75
