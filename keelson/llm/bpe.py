@@ -13,8 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from keelson.llm.batches import map_texts
 from keelson.sources.tables import load_table
 
+# Letters and digits that Unicode added after version 16, which the tokenizers library follows.
+LATER_LETTERS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20
+18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE
+1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+LATER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+
+
+def splitter(letter: str, digit: str) -> regex.Pattern:
+    """Cuts text into words, numbers, runs of other characters, and white space."""
+    return regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?(?:(?!{letter}|{digit})\S)+|\s+(?!\S)|\s+")
+
+
+LATER = "[" + "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in (LATER_LETTERS + " " + LATER_DIGITS).split()) + "]"
+HAS_LATER = regex.compile(LATER)
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT_LATER = splitter(rf"(?:(?!{LATER})\p{{L}})", rf"(?:(?!{LATER})\p{{N}})")
 CACHE = 300_000  # words of each of the two generations kept
+ARCS = 1_000_000  # compiled pairs of tokens kept
 _coders: dict[str, "Automaton"] = {}
 
 
@@ -42,14 +59,84 @@ class WordCache(dict):
         return ids
 
 
+class State(dict):
+    """A row of the byte table: the next state by byte. A missing entry is compiled when first asked for.
+
+    A state stands for the longest bytes read last that start a token, and
+    lists the tokens that end there, longest first.
+    """
+
+    __slots__ = ("states", "start", "ends")
+
+    def __init__(self, states: dict[bytes, "State"], start: bytes, ids: dict[bytes, int]):
+        super().__init__()
+        self.states, self.start = states, start
+        self.ends = [(len(start) - at, ids[start[at:]]) for at in range(len(start)) if start[at:] in ids]
+
+    def __missing__(self, byte: int) -> "State":
+        start = self.start + bytes([byte])
+        while start not in self.states:
+            start = start[1:]
+        self[byte] = state = self.states[start]
+        return state
+
+
+class States(dict):
+    """The states by the start of a token that they stand for."""
+
+    def __init__(self, ids: dict[bytes, int]):
+        super().__init__()
+        self.ids, self.starts = ids, {t[:size] for t in ids for size in range(len(t) + 1)}
+
+    def __contains__(self, start: bytes) -> bool:
+        return start in self.starts
+
+    def __missing__(self, start: bytes) -> State:
+        self[start] = state = State(self, start, self.ids)
+        return state
+
+
+class Arcs(dict):
+    """Whether a token may follow another, by the pair of them.
+
+    At first every byte may follow every other. Each merge (u, v) adds a
+    gadget: the arc v leaves the state of u, and the merged token takes over
+    the arcs into u and the state behind v as they are at that time. States
+    share what they inherit, so a merge costs one entry, and a pair's arc is
+    compiled when first asked for.
+    """
+
+    def __init__(self, merges: list[tuple[int, int, int]]):
+        """`merges`: left part, right part and merged token, in order."""
+        super().__init__()
+        self.cut = {(u, v): step for step, (u, v, _) in enumerate(merges)}
+        self.made = {token: (u, v, step) for step, (u, v, token) in enumerate(merges)}
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= ARCS:
+            self.clear()
+        self[pair] = follows = self.compile(*pair)
+        return follows
+
+    def compile(self, state: int | None, token: int) -> bool:
+        until = 1 << 60
+        while state is not None:
+            into, since = token, 1 << 60
+            while into is not None:
+                step = self.cut.get((state, into))
+                if step is not None and step < until and step <= since:
+                    return False
+                into, _, since = self.made.get(into, (None, None, 0))
+            _, state, until = self.made.get(state, (None, None, 0))
+        return True
+
+
 class Automaton:
     """Accepts exactly one token sequence per byte string: its encoding.
 
-    A state is the last token read. At first every byte may follow every other.
-    Each merge (u, v) adds a gadget: the arc v leaves the state of u, and the
-    merged token takes over the arcs into u and the state behind v as they are
-    at that time. States share what they inherit, so a merge costs one entry,
-    and an arc's fate is looked up once and then kept in the transition table.
+    The start of an encoding is the encoding of a start of the text. So each
+    place has one last token: of those that end there, the one that may follow
+    the last token of the place where it starts.
     """
 
     def __init__(self, spec: str):
@@ -59,73 +146,35 @@ class Automaton:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.labels |= {i: t.encode() for t, i in self.special.items()}
         self.ids = {self.labels[i]: i for i in vocab.values()}
-        self.sizes: dict[bytes, list[int]] = {}  # of the tokens that start with four given bytes, longest first
-        for size in sorted(set(map(len, self.ids)), reverse=True):
-            for start in {t[:4] for t in self.ids if len(t) == size > 3}:
-                self.sizes.setdefault(start, []).append(size)
-        for sizes in self.sizes.values():
-            sizes += 3, 2, 1
-        self.cut: dict[tuple[int, int], int] = {}
-        self.made: dict[int, tuple[int, int, int]] = {}
-        for step, pair in enumerate(model["model"]["merges"]):
-            u, v = pair.split(" ") if isinstance(pair, str) else pair
-            self.cut[vocab[u], vocab[v]] = step
-            self.made[vocab[u + v]] = (vocab[u], vocab[v], step)
-        self.table: dict[tuple[int, int], bool] = {}
+        self.start = States(self.ids)[b""]
+        merges = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])
+        self.arcs = Arcs([(vocab[u], vocab[v], vocab[u + v]) for u, v in merges])
         self.known = WordCache(self.encode_word)
         self.breaks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def arc(self, last: int, token: int) -> bool:
-        """Whether the token may follow the last one."""
-        found = self.table.get((last, token))
-        if found is None:
-            if len(self.table) > 8 * CACHE:
-                self.table.clear()
-            found, state, until = True, last, 1 << 60
-            while found and state is not None:
-                into, since = token, 1 << 60
-                while into is not None:
-                    step = self.cut.get((state, into))
-                    if step is not None and step < until and step <= since:
-                        found = False
-                        break
-                    into, _, since = self.made.get(into, (None, None, 0))
-                _, state, until = self.made.get(state, (None, None, 0))
-            self.table[last, token] = found
-        return found
-
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Follow the one accepted path: longest arcs first, stepping back where none may follow.
-
-        Only one path reaches a position, so a position left once is never tried again.
-        """
-        data, ids, table, short = word.encode(), self.ids, self.table, (3, 2, 1)
-        path, dead, at, end = [], set(), 0, len(data)
-        while at < len(data):
-            for size in self.sizes.get(data[at:at + 4], short):
-                stop = at + size
-                if stop <= end and stop not in dead:
-                    token = ids.get(data[at:stop])
-                    if token is None:
-                        continue
-                    follows = not path or table.get((path[-1], token))
-                    if follows or follows is None and self.arc(path[-1], token):
-                        path.append(token)
-                        at, end = stop, len(data)
-                        break
-            else:
-                dead.add(at)
-                end = at - 1
-                at -= len(self.labels[path.pop()])
-        return tuple(path)
+        """One pass over the bytes notes each place's last token; the encoding is then read from the end."""
+        state, arcs, last = self.start, self.arcs, [None]
+        for at, byte in enumerate(word.encode(), 1):
+            state = state[byte]
+            for size, token in state.ends:
+                if size == at or arcs[last[at - size], token]:
+                    break
+            last.append(token)
+        ids, at = [], len(last) - 1
+        while at:
+            ids.append(last[at])
+            at -= len(self.labels[last[at]])
+        return tuple(reversed(ids))
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
+        split = SPLIT if text.isascii() or not HAS_LATER.search(text) else SPLIT_LATER
         for part in self.breaks.split(text) if self.breaks else [text]:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            out += chain.from_iterable(map(self.known.__getitem__, SPLIT.findall(part)))
+            out += chain.from_iterable(map(self.known.__getitem__, split.findall(part)))
         return out
 
     def decode(self, ids: list[int]) -> str:

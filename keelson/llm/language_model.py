@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -54,17 +54,24 @@ def mix(state: np.ndarray, to: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def grams_of(texts: list[bytes], learn: np.ndarray, order: int) -> Grams:
-    ids, words, lengths = {END: 0}, [], []
-    for text in texts:
-        tokens = text.lower().split()
-        words.append(np.fromiter((ids.setdefault(w, len(ids)) for w in tokens), np.int32, len(tokens)))
-        lengths.append(len(tokens) + 1)
-    lengths = np.array(lengths)
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in one array, A-Z in lower case, and each text's number of words."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    lengths = np.where(pc.equal(pc.list_element(words, 0), "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(words))
+    words = words.flatten()
+    return words.filter(pc.not_equal(words, "")), lengths
+
+
+def grams_of(texts: pa.Array, learn: np.ndarray, order: int) -> Grams:
+    words, lengths = words_of(texts)
+    words = words.dictionary_encode()
+    ids = [END, *words.dictionary.cast(pa.binary()).to_pylist()]
+    lengths = lengths + 1
     word = np.zeros(lengths.sum(), np.int32)
     starts = np.cumsum(lengths) - lengths
-    for at, w in zip(starts.tolist(), words):
-        word[at:at + len(w)] = w
+    inner = np.ones(len(word), bool)
+    inner[starts + lengths - 1] = False
+    word[inner] = words.indices.to_numpy() + 1
     weight = np.repeat(learn, lengths).astype(np.float64)
     n = len(ids)
     hashes = np.array([xxhash.xxh64_intdigest(w) | 1 for w in ids], np.uint64)
@@ -198,7 +205,7 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
 
     def read(table: pa.Table) -> tuple[pa.Table, Grams]:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])  # n-grams are numbered alike each time
-        return table, grams_of(table.column("text").cast(pa.binary()).to_pylist(), np.array(table.column("learn").to_pylist(), bool), order)
+        return table, grams_of(table.column("text").combine_chunks(), np.array(table.column("learn").to_pylist(), bool), order)
 
     def ask(table: pa.Table) -> pa.Table:
         batch = table.column("batch")[0].as_py()
@@ -253,12 +260,14 @@ def frequent_states(rows: DataFrame) -> list[int]:
     """Hashes of the words that make up a FREQUENT-th part of all tokens; at most ten times as many."""
     def count(batches):
         for batch in batches:
-            words = Counter()
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                words.update(text.lower().split())
-                words[END] += 1
-            n = sum(words.values())
-            often = [(xxhash.xxh64_intdigest(w) | 1, c) for w, c in words.items() if c * FREQUENT >= n]
+            words, lengths = words_of(batch.column("text"))
+            n = len(words) + len(lengths)
+            counts = words.value_counts()
+            counts = counts.filter(pc.greater_equal(counts.field("counts"), n / FREQUENT))
+            often = [(xxhash.xxh64_intdigest(w) | 1, c) for w, c in zip(counts.field("values").cast(pa.binary()).to_pylist(),
+                                                                       counts.field("counts").to_pylist())]
+            if len(lengths) * FREQUENT >= n:
+                often.append((xxhash.xxh64_intdigest(END) | 1, len(lengths)))
             yield pa.RecordBatch.from_arrays([pa.array(np.array([0] + [h for h, _ in often], np.uint64).view(np.int64)),
                                               pa.array([n] + [c for _, c in often], pa.int64())], names=["state", "n"])
 

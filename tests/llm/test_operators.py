@@ -76,13 +76,25 @@ def test_random_words_encode_alike_while_the_cache_turns_over(monkeypatch):
         automaton = bpe.Automaton(file.read())
     monkeypatch.setattr(bpe, "CACHE", 50)
     rng = np.random.default_rng(11)
-    made_up = ["".join(rng.choice(list("aeinorst hlé=-1<\n"), 300)) for _ in range(200)]  # random letters, to force steps back
+    made_up = ["".join(rng.choice(list("aeinorst hlé=-1<\n"), 300)) for _ in range(200)]  # random letters, to need rare arcs
     for text in [*made_up, *made_up[:20], "a" * 3000, " " * 500 + "x", "<|endoftext|> x<|endoftext|>"]:
         ids = automaton.encode(text)
         assert ids == library.encode(text, add_special_tokens=False).ids and automaton.decode(ids) == text
     assert len(automaton.known) <= 51 and len(automaton.known.older) <= 51
 
 
+def test_every_character_splits_as_in_the_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        automaton = bpe.Automaton(file.read())
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(characters), 500):
+        text = "".join(f"a{c}1{c}{c}. {c}" for c in characters[at:at + 500])
+        assert automaton.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_language_model_counts_and_normalises(docs):
     got = {r.doc_id: r for r in language_model.log_probabilities(docs, F.col("doc_id") != 5).collect()}
     words = sum(len((t or "").split()) + 1 for d, t, *_ in ROWS if d != 5)
