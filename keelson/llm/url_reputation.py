@@ -9,7 +9,8 @@ from keelson.sources.tables import load_table
 # (host, path start, verdict)
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
-STRENGTH = 4.0
+# Bounds of the correlation between one group's labels: a prior weighs from 1 to 19 pages, so that a long record of its own always counts.
+LEAST_ALIKE, MOST_ALIKE = 0.05, 0.5
 # Blocking a good page costs as much as letting a bad one through, so the likelier outcome decides.
 MAX_BAD = 0.5
 
@@ -54,14 +55,31 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return out
 
 
-def judge(pages: DataFrame, rules=RULES, strength: float = STRENGTH, max_bad: float = MAX_BAD) -> DataFrame:
+def shrink(groups: DataFrame, prior: str) -> DataFrame:
+    """Adds each group's `strength` and `mean`: its blocked share drawn towards the prior share.
+
+    The strength of the beta prior comes from the groups themselves. Labels of
+    one group agree by a correlation r more than chance would have it, by which
+    their shares' squared distances from the prior exceed the binomial ones;
+    the prior then weighs as much as 1 / r - 1 labelled pages.
+    """
+    chance = F.col(prior) * (1 - F.col(prior))
+    apart = F.col("n") * F.pow(F.try_divide(F.col("bad"), F.col("n")) - F.col(prior), 2)
+    seen = groups.where("n > 0").agg(F.sum(apart - chance).alias("more"), F.sum(chance * (F.col("n") - 1)).alias("most")).first()
+    alike = (seen["more"] or 0) / seen["most"] if seen["most"] else 0
+    strength = 1 / min(max(alike, LEAST_ALIKE), MOST_ALIKE) - 1
+    return groups.withColumn("strength", F.lit(strength)).withColumn("mean", (F.col("bad") + strength * F.col(prior)) / (F.col("n") + strength))
+
+
+def judge(pages: DataFrame, rules=RULES, max_bad: float = MAX_BAD) -> DataFrame:
     """Verdict per page. Pages that a rule decides are the labelled outcomes.
 
     The blocked share of all labelled pages is the prior of a suffix, the
     suffix's posterior mean that of a registered domain, and the domain's that
     of a host. A page is blocked when its host's posterior mean less one
     standard deviation exceeds max_bad: by default, when it is clearly likelier
-    bad than good. Without labels every page is allowed.
+    bad than good. Without labels every page is allowed. A null URL has an
+    empty host, and repeated pages each count and each get a row.
     """
     host, path = split_url(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("hit", rule_for(F.col("host"), F.col("path"), rules))
@@ -69,12 +87,11 @@ def judge(pages: DataFrame, rules=RULES, strength: float = STRENGTH, max_bad: fl
     rows = rows.withColumn("domain", domain).withColumn("suffix", suffix)
     hosts = rows.groupBy("suffix", "domain", "host").agg(F.count("hit").alias("n"), F.count_if(F.col("hit.verdict") == "block").alias("bad"))
     total = hosts.agg((F.sum("bad") / F.nullif(F.sum("n"), F.lit(0))).alias("share")).first()["share"] or 0.0
-    mean = lambda prior: (F.col("bad") + strength * prior) / (F.col("n") + strength)
     sums = lambda *keys: hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = sums("suffix").select("suffix", mean(F.lit(total)).alias("suffix_bad"))
-    domains = sums("suffix", "domain").join(suffixes, "suffix").select("domain", mean(F.col("suffix_bad")).alias("domain_bad"))
-    scored = hosts.join(domains, "domain").withColumn("bad_share", mean(F.col("domain_bad")))
-    spread = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + strength + 1))
+    suffixes = shrink(sums("suffix").withColumn("prior", F.lit(total)), "prior").select("suffix", F.col("mean").alias("prior"))
+    domains = shrink(sums("suffix", "domain").join(suffixes, "suffix"), "prior").select("domain", F.col("mean").alias("prior"))
+    scored = shrink(hosts.join(domains, "domain"), "prior").withColumnRenamed("mean", "bad_share")
+    spread = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + F.col("strength") + 1))
     scored = scored.select("host", "bad_share", (F.col("bad_share") - spread).alias("bound"))
     return rows.join(scored, "host").select(
         "page_id", "host", "path", F.col("hit.rule").alias("rule"),
