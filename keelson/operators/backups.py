@@ -169,37 +169,34 @@ def polling_rounds(pairs: DataFrame, states: DataFrame, wait_seconds: int = WAIT
 
     Round k runs at ``requested_at + k * poll_seconds`` while that is before
     the deadline. Each observation becomes visible from the first round at
-    or after it; a job's state in a round is its latest visible observation.
-    The number of rounds is fixed by the two settings, so the per-job grid
-    of rounds is bounded.
+    or after it. Only rounds in which a state changes are looked at: a running
+    sum of each request's unfinished jobs reaches zero where the loop stops.
     """
     last_round = (wait_seconds - 1) // poll_seconds
-    req_micros = F.unix_micros("requested_at")
-    obs = states.select("job_id", "observed_at", "seq", "state")
-    visible_round = F.greatest(
-        F.lit(0), F.ceil((F.unix_micros("observed_at") - req_micros) / F.lit(poll_seconds * 1_000_000)))
-    at_round = (pairs.join(obs, "job_id")
-                .withColumn("k", visible_round.cast("int"))
-                .where(F.col("k") <= last_round)
-                .groupBy("request_id", "job_id", "k")
-                .agg(F.max(F.struct("observed_at", "seq", "state")).alias("o"))
-                .select("request_id", "job_id", "k", F.col("o.state").alias("seen")))
-    grid = pairs.select("request_id", "job_id",
-                        F.explode(F.sequence(F.lit(0), F.lit(last_round))).alias("k"))
-    w = (Window.partitionBy("request_id", "job_id").orderBy("k")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per_round = (grid.join(at_round, ["request_id", "job_id", "k"], "left")
-                 .withColumn("state", F.coalesce(F.last("seen", ignorenulls=True).over(w), F.lit(UNKNOWN_STATE))))
-    finished = ~F.col("state").isin(*NOT_FINISHED)
-    rounds = (per_round.groupBy("request_id", "k").agg(F.bool_and(finished).alias("all_done"))
-              .groupBy("request_id")
-              .agg(F.min(F.when(F.col("all_done"), F.col("k"))).alias("stop")))
-    final = rounds.select("request_id", F.coalesce("stop", F.lit(last_round)).alias("k"),
-                          F.col("stop").isNotNull().alias("done"))
-    return (per_round.join(final, ["request_id", "k"])
-            .groupBy("request_id", "k", "done")
-            .agg(F.map_from_entries(F.collect_list(F.struct("job_id", "state"))).alias("statuses"))
-            .select("request_id", "statuses", (F.col("k") + 1).cast("int").alias("rounds"), "done"))
+    visible_round = F.greatest(F.lit(0), F.ceil(
+        (F.unix_micros("observed_at") - F.unix_micros("requested_at")) / F.lit(poll_seconds * 1_000_000)))
+    seen = (pairs.join(states.select("job_id", "observed_at", "seq", "state"), "job_id")
+            .withColumn("k", visible_round.cast("int"))
+            .where(F.col("k") <= last_round)
+            .groupBy("request_id", "job_id", "k")
+            .agg(F.max(F.struct("observed_at", "seq", "state")).alias("o"))
+            .select("request_id", "job_id", "k", F.col("o.state").alias("state")).where("state is not null"))
+    open_job = F.col("state").isin(*NOT_FINISHED).cast("int")
+    by_job = Window.partitionBy("request_id", "job_id").orderBy("k")
+    changes = seen.withColumn("open", open_job).select(
+        "request_id", "k", (F.col("open") - F.lag("open", 1, 1).over(by_job)).alias("change"))
+    starts = pairs.select("request_id", F.lit(-1).alias("k"), F.lit(1).alias("change"))
+    running = F.sum("change").over(Window.partitionBy("request_id").orderBy("k"))
+    stops = (starts.unionByName(changes).groupBy("request_id", "k").agg(F.sum("change").alias("change"))
+             .select("request_id", "k", running.alias("open"))
+             .groupBy("request_id").agg(F.min(F.when(F.col("open") == 0, F.col("k"))).alias("stop"))
+             .select("request_id", F.coalesce("stop", F.lit(last_round)).alias("last"), F.col("stop").isNotNull().alias("done")))
+    final = (seen.join(stops, "request_id").where(F.col("k") <= F.col("last"))
+             .groupBy("request_id", "job_id").agg(F.max_by("state", "k").alias("state")))
+    return (pairs.select("request_id", "job_id").join(final, ["request_id", "job_id"], "left").join(stops, "request_id")
+            .groupBy("request_id", "last", "done")
+            .agg(F.map_from_entries(F.collect_list(F.struct("job_id", F.coalesce("state", F.lit(UNKNOWN_STATE))))).alias("statuses"))
+            .select("request_id", "statuses", (F.col("last") + 1).cast("int").alias("rounds"), "done"))
 
 
 # --- Retention and purges ----------------------------------------------------------
@@ -256,3 +253,38 @@ def plan_coverage(plans: DataFrame, selections: DataFrame, resources: DataFrame)
                .join(plans.select("plan_id", "plan_name", "vault"), "plan_id"))
     return resources.select("resource_id").join(covered, "resource_id", "left").select(
         "resource_id", "plan_id", "plan_name", "vault", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("by_id", "by_tag")))
+
+
+def restore_plan(resources: DataFrame, points: DataFrame, disaster: datetime | str, days: int = RETENTION_DAYS) -> DataFrame:
+    """The newest point to restore per resource and the hours of data lost; nulls where nothing can be restored.
+
+    Only completed points made by the time of the disaster, and not expired then, count.
+    """
+    usable = apply_retention(points, disaster, days).where(
+        (F.col("status") == "COMPLETED") & (F.col("created_at") <= timeutil.ts_lit(disaster)) & ~F.col("expired"))
+    # The smallest ID of the newest time: one aggregate, with the time turned round.
+    best = usable.groupBy("resource_id").agg(F.min(F.struct(
+        (-F.unix_micros("created_at")).alias("age"), "point_id", "vault", F.col("created_at").alias("point_created_at"), "size_bytes")).alias("p"))
+    return resources.select("resource_id", "resource_type").join(best, "resource_id", "left").select(
+        "resource_id", "resource_type", "p.point_id", "p.vault", "p.point_created_at", "p.size_bytes",
+        (timeutil.seconds_between(timeutil.ts_lit(disaster), "p.point_created_at") / 3600).alias("data_loss_hours"))
+
+
+def peak_running(jobs: DataFrame) -> DataFrame:
+    """Per vault and UTC day: the jobs that ran, the most at one moment, and the first such moment.
+
+    Each run is cut at midnight, so a day is counted from its own starts and
+    ends alone and no task needs a vault's whole history.
+    """
+    day_start = lambda day: F.timestamp_micros(F.unix_date(day).cast("long") * timeutil.MICROS_PER_DAY)
+    runs = (jobs.where("completed_at > created_at").select("vault", "job_id", "created_at", "completed_at").distinct()
+            .withColumn("day", F.explode(F.sequence(
+                timeutil.utc_date("created_at"), timeutil.utc_date(F.timestamp_micros(F.unix_micros("completed_at") - 1))))))
+    changes = runs.select("vault", "day", F.explode(F.array(
+        F.struct(F.greatest("created_at", day_start(F.col("day"))).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+        F.struct(F.col("completed_at").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")))).alias("c")).select("vault", "day", "c.*")
+    moments = changes.groupBy("vault", "day", "at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    running = F.sum("change").over(Window.partitionBy("vault", "day").orderBy("at"))
+    return moments.withColumn("running", running).groupBy("vault", "day").agg(
+        F.sum("started").alias("runs"), F.max("running").alias("peak_jobs"),
+        F.max_by("at", F.struct("running", -F.unix_micros("at"))).alias("peak_at"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions import timeutil
 from keelson.functions.request_body import parse_body
 
 ACCEPTED = {"create": 201, "list": 200, "update": 200, "delete": 204}
@@ -121,3 +122,12 @@ def rejected(classified: DataFrame) -> DataFrame:
 def status_counts(classified: DataFrame) -> DataFrame:
     """Number of requests per resulting status."""
     return classified.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def changes_by_hour(classified: DataFrame) -> DataFrame:
+    """Accepted creates, updates and deletes per user and UTC hour."""
+    kinds = {"creates": F.col("status") == 201, "updates": (F.col("status") == 200) & (F.col("operation") == "update"),
+             "deletes": F.col("status") == 204}
+    accepted = classified.where((F.col("status").isin(201, 204)) | kinds["updates"])
+    return accepted.groupBy("user_id", timeutil.utc_hour("ts").alias("hour")).agg(
+        *(F.count_if(F.coalesce(kind, F.lit(False))).alias(name) for name, kind in kinds.items()))

@@ -214,6 +214,16 @@ def backup_bytes_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audit.completed_bytes_daily(_jobs(spark, folder))
 
 
+def restore_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to restore for each resource if everything were lost at the retention check's time."""
+    return backups.restore_plan(_resources(spark, folder), load_table(spark, folder, "recovery_points"), RETENTION_AS_OF)
+
+
+def peak_running_backups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vault and day: the most jobs running at once, to spread schedules and stay below limits."""
+    return backups.peak_running(_jobs(spark, folder))
+
+
 # --- Failure model ---------------------------------------------------------------
 
 def backup_failure_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,3 +514,24 @@ TEARDOWN_BACKUPS_SQL = (
     "CAST(sum(size_bytes) FILTER (vault = 'cold-archive') AS BIGINT) AS removed_bytes, count(*) FILTER (vault <> 'cold-archive') AS kept_points, "
     "max(created_at) FILTER (vault <> 'cold-archive') AS newest_kept_at FROM recovery_points GROUP BY resource_id HAVING removed_points > 0"
 )
+
+RESTORE_PLAN_SQL = (
+    "WITH p AS (SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY created_at DESC, point_id) AS n FROM recovery_points "
+    "WHERE status = 'COMPLETED' AND created_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00' "
+    "AND created_at + INTERVAL 720 HOUR > TIMESTAMPTZ '2026-03-31 00:00:00+00') "
+    "SELECT r.resource_id, r.resource_type, p.point_id, p.vault, p.created_at AS point_created_at, p.size_bytes, "
+    "(epoch_us(TIMESTAMPTZ '2026-03-31 00:00:00+00') - epoch_us(p.created_at)) / 3600000000.0 AS data_loss_hours "
+    "FROM resources r LEFT JOIN p ON p.resource_id = r.resource_id AND p.n = 1"
+)
+
+# The number of running jobs can only reach a peak where one starts, or at midnight.
+PEAK_RUNNING_BACKUPS_SQL = (
+    "WITH r AS (SELECT DISTINCT vault, job_id, timezone('UTC', created_at) AS a, timezone('UTC', completed_at) AS b FROM backup_jobs "
+    "WHERE completed_at > created_at), "
+    "d AS (SELECT *, unnest(generate_series(date_trunc('day', a), date_trunc('day', b - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS day FROM r), "
+    "m AS (SELECT DISTINCT vault, day, greatest(a, day) AS t FROM d), "
+    "c AS (SELECT m.vault, m.day, m.t, count(*) AS n FROM m JOIN d ON d.vault = m.vault AND d.day = m.day AND d.a <= m.t AND d.b > m.t GROUP BY ALL), "
+    "k AS (SELECT vault, day, count(*) AS runs FROM d GROUP BY ALL) "
+    "SELECT c.vault, CAST(c.day AS DATE) AS day, any_value(k.runs) AS runs, max(c.n) AS peak_jobs, "
+    "timezone('UTC', arg_min(c.t, (-c.n, c.t))) AS peak_at FROM c JOIN k ON k.vault = c.vault AND k.day = c.day GROUP BY c.vault, c.day"
+)

@@ -71,6 +71,11 @@ def request_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return requests.status_counts(_classified(spark, folder))
 
 
+def task_activity_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """How many task changes each user makes per hour, to size the task table's change rate."""
+    return requests.changes_by_hour(_classified(spark, folder))
+
+
 def insert_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot after accepted creates."""
     return changes.insert_tasks(_tasks(spark, folder), _classified(spark, folder))
@@ -217,6 +222,12 @@ CLASSIFIED_REQUESTS_SQL = ("SELECT seq, ts, user_id, task_id, method, path, stat
 REQUEST_STATUS_COUNTS_SQL = ("SELECT status, count(*) AS requests FROM (" + CLASSIFY_REQUESTS_SQL + ") "
                              "GROUP BY status")
 
+TASK_ACTIVITY_BY_HOUR_SQL = (
+    "SELECT user_id, timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour, count(*) FILTER (WHERE status = 201) AS creates, "
+    "count(*) FILTER (WHERE status = 200) AS updates, count(*) FILTER (WHERE status = 204) AS deletes FROM ("
+    + CLASSIFIED_REQUESTS_SQL + ") WHERE status IN (201, 204) OR status = 200 AND operation = 'update' GROUP BY ALL"
+)
+
 REJECTED_REQUESTS_SQL = (
     "SELECT seq, user_id, method, path, status, CASE WHEN status = 401 THEN 'Unauthorized' "
     "WHEN status = 500 THEN 'Internal Server Error' WHEN body_kind = 'invalid' THEN 'Invalid JSON body' "

@@ -36,6 +36,8 @@ CASES = [
     ("purge_vault_points", plans.PURGE_VAULT_POINTS_SQL, ()),
     ("backup_gap_streaks", plans.BACKUP_GAP_STREAKS_SQL, ()),
     ("backup_bytes_daily", plans.BACKUP_BYTES_DAILY_SQL, ()),
+    ("restore_plan", plans.RESTORE_PLAN_SQL, ()),
+    ("peak_running_backups", plans.PEAK_RUNNING_BACKUPS_SQL, ()),
 ]
 
 

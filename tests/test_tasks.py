@@ -14,6 +14,7 @@ CASES = [
     ("classify_requests", plans.CLASSIFIED_REQUESTS_SQL),
     ("rejected_requests", plans.REJECTED_REQUESTS_SQL),
     ("request_status_counts", plans.REQUEST_STATUS_COUNTS_SQL),
+    ("task_activity_by_hour", plans.TASK_ACTIVITY_BY_HOUR_SQL),
     ("list_tasks", plans.LIST_TASKS_SQL),
     ("tasks_for_users", plans.TASKS_FOR_USERS_SQL),
     ("delete_tasks", plans.DELETE_TASKS_SQL),
