@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -157,33 +158,35 @@ class Automaton:
         for a, b in zip(ends, ends[1:]):
             chance[a:b] += rest[a:b] * chance[grams.shorter[a:b]]
         exists = np.flatnonzero(total > 0)
-        self.words = grams.sizes[0]
-        keys = (grams.before[exists] + 1) * self.words + grams.last[exists]
-        self.arcs = dict(zip(keys.tolist(), exists.tolist()))
-        self.weight = array("d", np.log10(chance).tobytes())  # a fourth of a list's memory
+        exists = exists[np.lexsort((grams.last[exists], grams.before[exists]))]
+        # Each state's arcs lie together, by word; arrays need a sixth of a dict's memory.
+        self.first = array("i", np.searchsorted(grams.before[exists], np.arange(-1, len(total) + 1)).astype(np.int32).tobytes())
+        self.word = array("i", grams.last[exists].astype(np.int32).tobytes())
+        self.weight = array("d", np.log10(chance[exists]).tobytes())
         longest = ends[-2] if len(ends) > 1 else 0
         to = np.where(np.arange(len(total)) < longest, np.arange(len(total)), grams.shorter) + 1
         fail = np.zeros(len(total) + 1)
         fail[grams.before + 1] = np.log10(rest)
         fail[0] = math.log10(unknown)
-        self.fail, self.to, self.back = array("d", fail.tobytes()), *(array("i", x.astype(np.int32).tobytes()) for x in (to, np.append(0, grams.shorter + 1)))
+        self.fail, self.to, self.back = array("d", fail.tobytes()), *(array("i", x.astype(np.int32).tobytes()) for x in (to[exists], np.append(0, grams.shorter + 1)))
         self.start = 1 if total[0] else 0
 
     def score(self, words: list[int]) -> float:
         """The log10 probability of a text's words, the end among them, in one pass from left to right."""
-        arcs, weight, to, fail, back, n = self.arcs, self.weight, self.to, self.fail, self.back, self.words
+        first, arcs, weight, to, fail, back = self.first, self.word, self.weight, self.to, self.fail, self.back
         state, total = self.start, 0.0
         for word in words:
-            arc = arcs.get(state * n + word)
-            while arc is None:
+            while True:
+                end = first[state + 1]
+                arc = bisect_left(arcs, word, first[state], end)
+                if arc < end and arcs[arc] == word:
+                    total += weight[arc]
+                    state = to[arc]
+                    break
                 total += fail[state]
                 if not state:
                     break
                 state = back[state]
-                arc = arcs.get(state * n + word)
-            else:
-                total += weight[arc]
-                state = to[arc]
         return total
 
 
