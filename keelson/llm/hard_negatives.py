@@ -24,6 +24,7 @@ BLOCK = 8192   # rows in a tree
 SPAN = 1024    # anchors that descend a tree together
 LEAF = 64      # rows that are not worth dividing
 CELLS = 4_000_000  # scores held at a time
+LEAST, MOST = -(1 << 63), (1 << 63) - 1  # of a long
 
 FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 
@@ -44,6 +45,17 @@ def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def inner_products(anchors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact scores of whole-numbered vectors; those beyond a long become the greatest or the smallest one."""
+    most = math.prod(max(1.0, float(np.linalg.norm(v, axis=1).max())) for v in (anchors, vectors))  # of any partial sum
+    if most < 1 << 52:
+        return (anchors @ vectors.T).astype(np.int64)
+    if most < 1 << 62:
+        return anchors.astype(np.int64) @ vectors.astype(np.int64).T
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(anchors) @ whole(vectors).T, LEAST, MOST).astype(np.int64)
+
+
 def cover_tree(points: np.ndarray, rows: np.ndarray, centre: int) -> Node:
     """A node over `rows` of points.
 
@@ -75,24 +87,25 @@ def search(vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, anchors: np
     points = np.concatenate([vectors, np.sqrt(norms.max() - norms)[:, None]], axis=1)
     length = np.linalg.norm(anchors, axis=1)
     slack = 1e-6 * (1 + length * math.sqrt(norms.max()))  # covers rounding
-    best = np.full((len(own), count), -np.inf)
+    best = np.full((len(own), count), LEAST)
     floor, found = low.copy(), []
+    ceiling = np.where(high < MOST, high, np.inf)
 
     def live(node: Node) -> tuple[np.ndarray, float]:
         middle, reach = anchors @ node.centre, length * node.radius + slack
         top = (middle + reach)[own]
-        at = np.flatnonzero((top >= floor) & ((middle - reach)[own] <= high))
+        at = np.flatnonzero((top >= floor) & ((middle - reach)[own] <= ceiling))
         return at, -float(top[at].max()) if len(at) else 0.0
 
     def verify(at: np.ndarray, rows: np.ndarray) -> None:
         used, of = np.unique(own[at], return_inverse=True)
         right = anchor_labels[used][:, None] == labels[rows]
         right = right & (anchor_ids[used][:, None] != ids[rows]) if same else ~right
-        scores = np.where(right, anchors[used] @ vectors[rows].T, -np.inf)[of]
-        scores[(scores < floor[at][:, None]) | (scores > high[at][:, None])] = -np.inf
+        scores = np.where(right, inner_products(anchors[used], vectors[rows]), LEAST)[of]
+        scores[(scores < floor[at][:, None]) | (scores > high[at][:, None])] = LEAST
         best[at] = np.partition(np.concatenate([best[at], scores], axis=1), -count, axis=1)[:, -count:]
         floor[at] = np.maximum(floor[at], best[at].min(1))
-        w, r = np.nonzero((scores >= floor[at][:, None]) & (scores > -np.inf))
+        w, r = np.nonzero((scores >= floor[at][:, None]) & (scores > LEAST))
         found.append((at[w], rows[r], scores[w, r]))
         if sum(len(f[0]) for f in found) > CELLS:
             found[:] = [first(found)]
@@ -120,7 +133,10 @@ def search(vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, anchors: np
                 if len(inside):
                     pushed += 1
                     heapq.heappush(queue, (order, pushed, child))
-    return first(found) if found else (np.zeros(0, np.int64),) * 3
+    at, r, scores = first(found) if found else (np.zeros(0, np.int64),) * 3
+    if scores.max(initial=0) == MOST:
+        raise OverflowError("The score of an anchor and a positive does not fit into a long")
+    return at, r, scores
 
 
 def best_in_windows(rows: DataFrame, anchors: DataFrame, same: bool, count: int) -> DataFrame:
@@ -131,7 +147,8 @@ def best_in_windows(rows: DataFrame, anchors: DataFrame, same: bool, count: int)
     anchors whatever the size of the tables.
     """
     blocks, spans = (max(1, math.ceil(n / size)) for n, size in ((rows.count(), BLOCK), (anchors.count(), SPAN)))
-    block, span = (F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)) for seed, n in ((1, blocks), (2, spans)))
+    # Integers on both sides: equal numbers of different types would be dealt to different tasks.
+    block, span = (F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int") for seed, n in ((1, blocks), (2, spans)))
     rows = rows.withColumn("block", block).withColumn("span", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))))
     anchors = anchors.withColumn("span", span).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
@@ -145,8 +162,8 @@ def best_in_windows(rows: DataFrame, anchors: DataFrame, same: bool, count: int)
             width = max(max(t.column("vector").combine_chunks().value_lengths().to_numpy()) for t in (rows, anchors))
             at, r, score = search(
                 matrix(rows.column("vector"), width), ids, rows.column("label").to_numpy(), matrix(anchors.column("vector"), width), anchor_ids,
-                anchors.column("label").to_numpy(), own, *(w.field(c).to_numpy().astype(float) for c in ("low", "high")), same, count)
-            columns = [anchor_ids[own[at]], *(w.field(c).to_numpy()[at] for c in ("positive_id", "positive_score")), ids[r], score.astype(np.int64)]
+                anchors.column("label").to_numpy(), own, *(w.field(c).to_numpy() for c in ("low", "high")), same, count)
+            columns = [anchor_ids[own[at]], *(w.field(c).to_numpy()[at] for c in ("positive_id", "positive_score")), ids[r], score]
         return pa.table(dict(zip(("anchor_id", "positive_id", "positive_score", "vec_id", "score"), map(pa.array, columns))))
 
     found = anchors.groupBy("block", "span").cogroup(rows.groupBy("block", "span")).applyInArrow(lambda a, r: compare(r, a), FOUND)
@@ -158,11 +175,11 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 5
     """anchor_id, positive_id, rank, negative_id, positive_score and negative_score.
 
     `rows` has vec_id, label and embedding, and `anchor` marks the rows to mine
-    for. Components become floor(scale * x), so scores are whole numbers; they
-    must stay below 2^53. An anchor's positives are the other rows of its label
-    that score highest. A positive's negatives are the first rows of other labels
-    that score at least `share` percent of the positive's score, and no more than
-    it. Ties go to the smaller vec_id.
+    for. Components become floor(scale * x), so scores are whole numbers. They
+    are exact, and a positive's must fit into a long. An anchor's positives are
+    the other rows of its label that score highest. A positive's negatives are
+    the first rows of other labels that score at least `share` percent of the
+    positive's score, and no more than it. Ties go to the smaller vec_id.
 
     Rows with a null vec_id or label, or a vector that is null or has a null or
     non-finite component, take no part. A repeated vec_id counts once, with its
@@ -170,7 +187,8 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 5
     """
     number = F.col("embedding").cast("array<double>")
     finite = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vector = F.transform(number, lambda x: F.floor(x * scale))
+    # From 2^53 on every double is whole, and may be too large for the long that floor gives.
+    vector = F.transform(number, lambda x: F.when(F.abs(x * scale) < 1 << 53, F.floor(x * scale).cast("double")).otherwise(x * scale))
     whole = (rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
              .select(F.col("vec_id").cast("long"), F.struct(F.col("label").cast("long").alias("label"), vector.alias("vector"),
                                                            F.coalesce(anchor, F.lit(False)).alias("anchor")).alias("row"))
@@ -181,11 +199,12 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 5
     anchors, whole = anchors.where("anchor").drop("anchor"), whole.drop("anchor")
 
     every = F.struct(*(F.lit(v).cast("long").alias(c) for c, v in (
-        ("positive_id", 0), ("positive_score", 0), ("low", -(1 << 62)), ("high", 1 << 62))))
+        ("positive_id", 0), ("positive_score", 0), ("low", LEAST), ("high", MOST))))
     path = fresh_path(rows.sparkSession, "positives")
     best_in_windows(whole, anchors.withColumn("windows", F.array(every)), True, positives).write.parquet(path)
+    low = F.ceil(F.col("score").cast("decimal(20)") * share / 100).cast("long")
     windows = (rows.sparkSession.read.parquet(path).where("score >= 0").groupBy(F.col("anchor_id").alias("vec_id"))
                .agg(F.collect_list(F.struct(F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"),
-                                            F.ceil(F.col("score") * share / 100).alias("low"), F.col("score").alias("high"))).alias("windows")))
+                                            low.alias("low"), F.col("score").alias("high"))).alias("windows")))
     found = best_in_windows(whole, anchors.join(windows, "vec_id"), False, negatives)
     return found.select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
