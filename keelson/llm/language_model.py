@@ -63,30 +63,48 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pc.not_equal(words, "")), lengths
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted different values, where each comes first, and each value's place among them; in half the memory of np.unique."""
+    by = np.argsort(values, kind="stable")
+    values = values[by]
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    values = values[new]
+    at = np.empty(len(by), np.int32)
+    at[by] = np.cumsum(new, dtype=np.int32) - 1
+    return values, by[new].astype(np.int32), at
+
+
 def grams_of(texts: pa.Array, learn: np.ndarray, order: int) -> Grams:
     words, lengths = words_of(texts)
     words = words.dictionary_encode()
-    ids = [END, *words.dictionary.cast(pa.binary()).to_pylist()]
+    n = len(words.dictionary) + 1
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) | 1 for w in [END, *words.dictionary.cast(pa.binary()).to_pylist()]), np.uint64, n)
     lengths = lengths + 1
     word = np.zeros(lengths.sum(), np.int32)
     starts = np.cumsum(lengths) - lengths
     inner = np.ones(len(word), bool)
     inner[starts + lengths - 1] = False
     word[inner] = words.indices.to_numpy() + 1
-    weight = np.repeat(learn, lengths).astype(np.float64)
-    n = len(ids)
-    hashes = np.array([xxhash.xxh64_intdigest(w) | 1 for w in ids], np.uint64)
-    parts = [(np.arange(n), np.full(n, -1), np.full(n, -1), hashes, np.bincount(word, weight, n))]
-    gram, offset, place = word, 0, np.arange(len(word)) - np.repeat(starts, lengths)
+    del words, inner
+    learned = np.repeat(learn, lengths)
+    none = np.full(n, -1, np.int32)
+    parts = [(np.arange(n, dtype=np.int32), none, none, hashes, np.bincount(word[learned], minlength=n))]
+    gram, offset, whole = word, 0, np.ones(len(word), bool)  # whole: tokens with enough words before them
     for k in range(2, order + 1):
-        context = np.concatenate([[0], gram[:-1]])
-        context[starts] = 0  # the end before the text
-        whole = np.flatnonzero(place >= k - 2)
-        codes, first, at = np.unique(context[whole].astype(np.int64) * n + word[whole], return_index=True, return_inverse=True)
-        state, last, shorter = codes // n + offset, codes % n, gram[whole[first]] + offset
-        parts.append((last, state, shorter, mix(parts[-1][3][codes // n], hashes[last]), np.bincount(at, weight[whole], len(codes))))
+        if k > 2:
+            whole[(starts + k - 3)[lengths > k - 3]] = False
+        codes = np.concatenate([[0], gram[:-1]])  # int64
+        codes[starts] = 0  # the end before the text
+        codes *= n
+        codes += word
+        codes, first, at = distinct(codes[whole])
+        state, last = (codes // n).astype(np.int32), (codes % n).astype(np.int32)
+        del codes
+        parts.append((last, state + np.int32(offset), gram[whole][first] + np.int32(offset), mix(parts[-1][3][state], hashes[last]),
+                      np.bincount(at[learned[whole]], minlength=len(last))))
         offset += len(parts[-2][0])
-        gram = np.zeros(len(word), np.int64)
+        gram = np.zeros(len(word), np.int32)
         gram[whole] = at
     return Grams(lengths, word, [len(p[0]) for p in parts], *(np.concatenate(c) for c in zip(*parts)))
 
@@ -130,7 +148,7 @@ def bucket_counts(spread: np.ndarray):
         arcs, counts = unshort(b"".join(blobs["arcs"])), unsmall(blobs["counts"])
         runs, states = unsmall(blobs["runs"]), unshort(b"".join(blobs["states"]))
         found, state = np.unique(states, return_inverse=True)
-        _, first, place = np.unique(arcs, return_index=True, return_inverse=True)
+        _, first, place = distinct(arcs)
         total = np.bincount(place, counts).astype(np.int64)
         of = np.repeat(state, runs)[first]
         seen, kinds = np.bincount(of, total, len(found)).astype(np.int64), np.bincount(of, total > 0, len(found)).astype(np.int64)
@@ -145,6 +163,12 @@ def bucket_counts(spread: np.ndarray):
     return count
 
 
+def packed(kind: str, values: np.ndarray) -> array:
+    out = array(kind)
+    out.frombytes(np.ascontiguousarray(values, kind).view(np.uint8))
+    return out
+
+
 class Automaton:
     """The states and arcs that a batch needs; state 0 is the root, and n-gram i leads to state i + 1."""
 
@@ -157,18 +181,22 @@ class Automaton:
         ends = np.cumsum(grams.sizes)
         for a, b in zip(ends, ends[1:]):
             chance[a:b] += rest[a:b] * chance[grams.shorter[a:b]]
-        exists = np.flatnonzero(total > 0)
-        exists = exists[np.lexsort((grams.last[exists], grams.before[exists]))]
-        # Each state's arcs lie together, by word; arrays need a sixth of a dict's memory.
-        self.first = array("i", np.searchsorted(grams.before[exists], np.arange(-1, len(total) + 1)).astype(np.int32).tobytes())
-        self.word = array("i", grams.last[exists].astype(np.int32).tobytes())
-        self.weight = array("d", np.log10(chance[exists]).tobytes())
-        longest = ends[-2] if len(ends) > 1 else 0
-        to = np.where(np.arange(len(total)) < longest, np.arange(len(total)), grams.shorter) + 1
         fail = np.zeros(len(total) + 1)
         fail[grams.before + 1] = np.log10(rest)
         fail[0] = math.log10(unknown)
-        self.fail, self.to, self.back = array("d", fail.tobytes()), *(array("i", x.astype(np.int32).tobytes()) for x in (to[exists], np.append(0, grams.shorter + 1)))
+        self.fail, self.back = packed("d", fail), packed("i", np.append(np.int32(0), grams.shorter + 1))
+        del rest, fail
+        exists = np.flatnonzero(total > 0).astype(np.int32)
+        exists = exists[np.lexsort((grams.last[exists], grams.before[exists]))]
+        # Each state's arcs lie together, by word; arrays need a sixth of a dict's memory.
+        self.weight = packed("d", np.log10(chance[exists]))
+        del chance
+        self.first = packed("i", np.searchsorted(grams.before[exists], np.arange(-1, len(total) + 1, dtype=np.int32)))
+        self.word = packed("i", grams.last[exists])
+        longest = ends[-2] if len(ends) > 1 else 0
+        to = grams.shorter + 1
+        to[:longest] = np.arange(1, longest + 1)
+        self.to = packed("i", to[exists])
         self.start = 1 if total[0] else 0
 
     def score(self, words: list[int]) -> float:
@@ -237,13 +265,13 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = ORDER) -> Dat
         common = common[np.argsort(common[:, 0].view(np.uint64))][:, 1:]  # in the order of `spread`
         n, v = common[0].tolist()  # the root comes first
         found = found.slice(1)
-        values = {c: unsmall(found.column(c).to_pylist()) for c in ("total", "seen", "kinds")}
-        sizes = np.diff(np.append(runs, len(by)))
         total, seen, kinds = (np.empty(len(by)) for _ in range(3))
-        total[by], seen[by], kinds[by] = values["total"], np.repeat(values["seen"], sizes), np.repeat(values["kinds"], sizes)
+        total[by] = unsmall(found.column("total").to_pylist())
+        for column, values in (("seen", seen), ("kinds", kinds)):
+            values[by] = np.repeat(unsmall(found.column(column).to_pylist()), np.diff(np.append(runs, len(by))))
         seen[far], kinds[far] = common[np.searchsorted(unshort(short(spread)), unshort(short(states[far])))].T
         known = total[:grams.sizes[0]]
-        del states, by, runs, far, found, values, sizes
+        del states, by, runs, far, found, values
         automaton = Automaton(grams, total, seen, kinds, n, v)
         ends = np.cumsum(grams.lengths)
         starts = ends - grams.lengths

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,15 @@ def test_scores_equal_the_plain_model(spark, monkeypatch, order):
     want = plain_scores(rows, order)
     assert [r[:4] for r in got] == [r[:4] for r in want]
     assert np.allclose([r[4:] for r in got], [r[4:] for r in want], atol=1e-9)
+
+
+def test_n_grams_take_little_memory():
+    rng = np.random.default_rng(0)
+    texts = pa.array([" ".join(map(str, rng.zipf(1.3, 1000) % 50_000)) for _ in range(300)])
+    tracemalloc.start()
+    try:
+        grams = language_model.grams_of(texts, np.ones(len(texts), bool), 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 70 * len(grams.word)
